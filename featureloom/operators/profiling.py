@@ -104,37 +104,31 @@ def hot_keys(drops: DataFrame, total_rows: int, share: float = 0.01) -> DataFram
     return parts.unionByName(keys).withColumn("share", F.col("n_rows") / total)
 
 
-def slice_by_position(df: DataFrame, order: Sequence[str], offset: int, length: int) -> DataFrame:
-    """Rows at positions ``offset + 1`` .. ``offset + length`` of ``df`` sorted by ``order`` (NULLs first).
+def with_positions(df: DataFrame, order: Sequence[str], position_col: str = "_pos") -> DataFrame:
+    """``df`` sorted by ``order`` (NULLs first) with each row's 0-based global position.
 
     A global range sort is written once to the checkpoint folder (cutting
-    lineage so both passes see the same partitions); per-partition row counts
-    (one small row per partition) give each partition's first position, and
-    each row's position is its partition's start plus its index inside the
-    partition. No task ever holds more than one sorted partition, unlike a
-    top-k merge of ``offset + length`` rows from every task.
+    lineage, so every later pass sees the same partitions). Per-partition row
+    counts, one small row per partition, give each partition's first
+    position; a row's position is that plus its index inside the partition.
+    No task ever holds more than one sorted partition, unlike a top-k merge
+    that gathers ``offset + length`` rows from every task into one.
     """
     sorted_rows = df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).checkpoint(eager=True)
-    sizes = dict(
-        (r["pid"], r["count"])
-        for r in sorted_rows.groupBy(F.spark_partition_id().alias("pid")).count().collect()
-    )
-    starts, running = {}, 0
-    for pid in sorted(sizes):
-        starts[pid] = running
-        running += sizes[pid]
-    lo, hi = offset, offset + length
-    wanted = [pid for pid in sorted(sizes) if starts[pid] < hi and starts[pid] + sizes[pid] > lo]
-    if not wanted:
-        return sorted_rows.where(F.lit(False))
-    start_map = F.create_map(*[x for pid in wanted for x in (F.lit(pid), F.lit(starts[pid]))])
     pid = F.spark_partition_id()
+    sizes = {r["pid"]: r["count"] for r in sorted_rows.groupBy(pid.alias("pid")).count().collect()}
+    starts, running = {}, 0
+    for p in sorted(sizes):
+        starts[p] = running
+        running += sizes[p]
+    if not starts:
+        return sorted_rows.withColumn(position_col, F.lit(None).cast("long"))
+    start_map = F.create_map(*[x for p in sorted(starts) for x in (F.lit(p), F.lit(starts[p]))])
     index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    position = start_map[pid] + index
-    return (
-        sorted_rows.where(pid.isin(wanted))
-        .withColumn("_pos", position)
-        .where((F.col("_pos") >= lo) & (F.col("_pos") < hi))
-        .drop("_pos")
-    )
+    return sorted_rows.withColumn(position_col, start_map[pid] + index)
 
+
+def slice_by_position(df: DataFrame, order: Sequence[str], offset: int, length: int) -> DataFrame:
+    """Rows at positions ``offset + 1`` .. ``offset + length`` of ``df`` sorted by ``order`` (NULLs first)."""
+    positioned = with_positions(df, order)
+    return positioned.where((F.col("_pos") >= offset) & (F.col("_pos") < offset + length)).drop("_pos")

@@ -159,6 +159,9 @@ def replace_dates(
     does not exist. Returns the affected dates.
     """
     dates = list(dict.fromkeys(dates))
+    if check is None and not path_exists(spark, path):
+        create_table(new_contents.select(*stored_schema(schema).fieldNames()), path)
+        return dates
     staging = work_dir(spark, "staging")
     stored = stored_schema(schema)
     new_contents.select(*stored.fieldNames()).write.mode("errorifexists").partitionBy(
