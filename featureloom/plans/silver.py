@@ -50,14 +50,22 @@ def ingest_drops(
     table_path: str,
     keys: Sequence[str] = SILVER_KEY,
     order: Sequence[str] = LANDING_ORDER,
+    applied_log: str | None = None,
 ) -> list[dt.date | None]:
     """Upserts a batch of drops into the silver table at ``table_path``; returns the touched dates.
 
     For every non-NULL key in the batch, the stored rows of that key are
     replaced by the rows of the batch's last drop holding it; NULL-key rows
     are added. A missing table is created. An empty batch changes nothing.
+
+    With ``applied_log``, drops already recorded there are skipped and the
+    applied drops are recorded after the write, so ingesting the same drops
+    again changes nothing (NULL-key rows would otherwise be added twice).
     """
     _validated(drops)
+    if applied_log is not None and path_exists(spark, applied_log):
+        done = spark.read.schema("drop_id bigint, landed_at timestamp_ntz").parquet(applied_log)
+        drops = drops.join(done.select("drop_id"), "drop_id", "left_anti")
     batch = with_date(drops)
     dates = distinct_dates(batch)
     if not dates:
@@ -68,6 +76,8 @@ def ingest_drops(
         stored = read_table(spark, table_path, OBSERVATION_SCHEMA, dates, keep_date=True)
         new_rows = upsert_rows(stored, batch, keys, order, [*OBS_COLS, PARTITION_COL])
     replace_dates(spark, table_path, OBSERVATION_SCHEMA, new_rows.select(*OBS_COLS, PARTITION_COL), dates)
+    if applied_log is not None:
+        drops.select("drop_id", "landed_at").distinct().coalesce(1).write.mode("append").parquet(applied_log)
     return dates
 
 
