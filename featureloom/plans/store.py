@@ -83,8 +83,8 @@ class FeatureStore:
         return f"{self.env_root(env)}/silver/{table}"
 
     def model_path(self, env: str, model: str) -> str:
-        if model not in MODEL_SCHEMAS:
-            raise KeyError(f"unknown model {model!r}; expected one of {sorted(MODEL_SCHEMAS)}")
+        if not model.replace("_", "").isalnum():
+            raise KeyError(f"invalid model name {model!r}")
         return f"{self.env_root(env)}/models/{model}"
 
     def intervals_path(self, env: str) -> str:
@@ -93,9 +93,11 @@ class FeatureStore:
     def gold_path(self, model: str) -> str:
         return f"{self.root.rstrip('/')}/gold/{model}"
 
-    def read_model(self, spark: SparkSession, env: str, model: str, start=None, end=None) -> DataFrame:
+    def read_model(
+        self, spark: SparkSession, env: str, model: str, start=None, end=None, schema: T.StructType | None = None
+    ) -> DataFrame:
         """A model's stored rows, optionally limited to ``[start, end)``; dates are pruned at the scan."""
-        schema = MODEL_SCHEMAS[model]
+        schema = schema or MODEL_SCHEMAS[model]
         path = self.model_path(env, model)
         if not path_exists(spark, path):
             return spark.createDataFrame([], schema)
@@ -114,6 +116,7 @@ class FeatureStore:
         start,
         end,
         audit: Callable[[DataFrame], None] | None = None,
+        schema: T.StructType | None = None,
     ) -> list[dt.date]:
         """Replaces exactly the window ``[start, end)`` of a model table by ``rows``.
 
@@ -122,7 +125,7 @@ class FeatureStore:
         removed. ``audit`` runs on the staged window rows; when it raises,
         the table is unchanged.
         """
-        schema = MODEL_SCHEMAS[model]
+        schema = schema or MODEL_SCHEMAS[model]
         path = self.model_path(env, model)
         dates = dates_overlapping(start, end)
         if not dates:

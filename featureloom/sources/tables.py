@@ -144,6 +144,48 @@ def _clear_dates(spark: SparkSession, path: str, schema: T.StructType, dates: li
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def stage_dates(
+    spark: SparkSession,
+    schema: T.StructType,
+    new_contents: DataFrame,
+    dates: Iterable[dt.date | None],
+    staging: str,
+) -> DataFrame:
+    """Writes the new contents of the affected dates (and the date list) to ``staging``; returns the staged rows.
+
+    Writing overwrites whatever a cut-off earlier attempt left in ``staging``.
+    """
+    stored = stored_schema(schema)
+    new_contents.select(*stored.fieldNames()).write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staging)
+    spark.createDataFrame([(d,) for d in dates], "ds date").coalesce(1).write.mode("overwrite").parquet(
+        f"{staging}/_dates"
+    )
+    return spark.read.schema(stored).parquet(staging)
+
+
+def staged_dates(spark: SparkSession, staging: str) -> list[dt.date | None]:
+    return [r[0] for r in spark.read.schema("ds date").parquet(f"{staging}/_dates").collect()]
+
+
+def swap_dates(spark: SparkSession, path: str, schema: T.StructType, staging: str, dates: Iterable[dt.date | None]) -> None:
+    """Replaces the given dates of ``path`` by the staged rows; idempotent, so a cut-off swap can be redone.
+
+    Dates with staged rows are replaced by a dynamic partition overwrite
+    (other dates' files are untouched); dates without staged rows are
+    cleared. A missing table is created.
+    """
+    stored = stored_schema(schema)
+    staged = spark.read.schema(stored).parquet(staging)
+    if not path_exists(spark, path):
+        staged.write.mode("errorifexists").partitionBy(PARTITION_COL).parquet(path)
+        return
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COL).parquet(path)
+    kept = set(distinct_dates(staged))
+    emptied = [d for d in dates if d is not None and d not in kept]
+    if emptied:
+        _clear_dates(spark, path, schema, emptied)
+
+
 def replace_dates(
     spark: SparkSession,
     path: str,
@@ -156,34 +198,19 @@ def replace_dates(
 
     ``new_contents`` holds the declared columns plus ``ds`` and must be the
     complete new contents of the affected dates. Creates the table when it
-    does not exist. Returns the affected dates.
+    does not exist. ``check`` runs on the staged rows before anything is
+    replaced. Returns the affected dates.
     """
     dates = list(dict.fromkeys(dates))
     if check is None and not path_exists(spark, path):
         create_table(new_contents.select(*stored_schema(schema).fieldNames()), path)
         return dates
     staging = work_dir(spark, "staging")
-    stored = stored_schema(schema)
-    new_contents.select(*stored.fieldNames()).write.mode("errorifexists").partitionBy(
-        PARTITION_COL
-    ).parquet(staging)
     try:
-        staged = spark.read.schema(stored).parquet(staging)
+        staged = stage_dates(spark, schema, new_contents, dates, staging)
         if check is not None:
             check(staged.select(*schema.fieldNames()))
-        if not path_exists(spark, path):
-            staged.write.mode("errorifexists").partitionBy(PARTITION_COL).parquet(path)
-            return dates
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COL)
-            .parquet(path)
-        )
-        kept = set(distinct_dates(staged))
-        emptied = [d for d in dates if d is not None and d not in kept]
-        if emptied:
-            _clear_dates(spark, path, schema, emptied)
+        swap_dates(spark, path, schema, staging, dates)
     finally:
         remove_own_folder(spark, staging)
     return dates

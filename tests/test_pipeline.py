@@ -20,3 +20,31 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, name, job, sql, folder):
     table_dir = f"{data_root}/{folder}"
     assert_same(job(spark, table_dir), sql, table_dir)
+
+
+def test_sql_model_equals_operator(spark, data_root):
+    from featureloom.plans import model_jobs as mj
+
+    table_dir = f"{data_root}/sf0.01"
+    assert_same(mj.sql_model_run(spark, table_dir), mj.SQL_MODEL_RUN_SQL, table_dir)
+
+
+def test_python_model_equals_training_table(spark, data_root):
+    from featureloom.plans import model_jobs as mj
+
+    table_dir = f"{data_root}/sf0.01"
+    got = mj.python_model_run(spark, table_dir)
+    assert [f.dataType.simpleString() for f in got.schema.fields] == ["int", "timestamp_ntz", "boolean"]
+    assert_same(got, pj.BUILD_FEATURES_SQL, table_dir)
+
+
+def test_frame_batches_match_built_in_functions(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from featureloom.plans import feature_jobs as fj
+    from featureloom.plans import model_jobs as mj
+    from tests.helpers import rows_of
+
+    table_dir = f"{data_root}/odd"
+    want = fj.feature_retention(spark, table_dir).withColumn("mean_retention", F.sqrt("mean_cust_retention"))
+    assert rows_of(mj.frame_batches(spark, table_dir)) == rows_of(want)
