@@ -83,7 +83,7 @@ def upsert_rows(
 def fanout_rows(
     drops: DataFrame, keys: Sequence[str] = SILVER_KEY, order: Sequence[str] = LANDING_ORDER
 ) -> DataFrame:
-    """Rows left by applying drops with the reference's multiplying merge.
+    """Rows left by applying drops with a multiplying merge (plain equality on a non-unique key).
 
     When a key's stored rows (m of them) meet n drop rows, every stored row
     becomes n full copies of the drop rows, so the key ends with m * n rows;

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the feature jobs return.
+"""SQL (DuckDB dialect) stating what the feature jobs return.
 
 The tests run these over the same Parquet tables, registered as views under
 their table names, and compare the results with the Spark jobs. Each query

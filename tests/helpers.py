@@ -1,4 +1,4 @@
-"""Comparison helpers for the tests: Spark results against DuckDB reference SQL."""
+"""Comparison helpers for the tests: Spark results against DuckDB SQL stating the expected rows."""
 
 import glob
 import math
@@ -37,5 +37,5 @@ def assert_same(df, sql, table_dir):
     only_want = want - got
     assert not only_got and not only_want, (
         f"spark-only {sum(only_got.values())} rows e.g. {list(only_got)[:3]}; "
-        f"reference-only {sum(only_want.values())} rows e.g. {list(only_want)[:3]}"
+        f"sql-only {sum(only_want.values())} rows e.g. {list(only_want)[:3]}"
     )

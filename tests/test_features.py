@@ -22,6 +22,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, job, sql, folder):
+def test_matches_sql(spark, data_root, name, job, sql, folder):
     table_dir = f"{data_root}/{folder}"
     assert_same(job(spark, table_dir), sql, table_dir)

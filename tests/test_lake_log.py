@@ -13,7 +13,7 @@ from tests.helpers import assert_same, duck_rows, rows_of
         ("scan_delta_as_of", lj.scan_delta_as_of, lj.SCAN_DELTA_AS_OF_SQL),
     ],
 )
-def test_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_matches_sql(spark, data_root, folder, name, job, sql):
     table_dir = f"{data_root}/{folder}"
     assert_same(job(spark, table_dir), sql, table_dir)
 
