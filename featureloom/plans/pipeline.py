@@ -132,9 +132,7 @@ def build_features(
     build_feature_window(spark, store, env, RETENTION, lo, hi)
     build_feature_window(spark, store, env, SPREAD, lo, hi)
     result = build_training_window(spark, store, env, lo, hi, multiplier, min_cost, max_retention)
-    days = daily_intervals(lo, hi)
-    for model in (RETENTION, SPREAD, TRAIN):
-        store.record_finished(spark, env, model, days)
+    store.record_finished(spark, env, [RETENTION, SPREAD, TRAIN], daily_intervals(lo, hi))
     return result
 
 
@@ -162,8 +160,7 @@ def environment_build(
     build_feature_window(spark, store, env, RETENTION, lo, hi)
     build_feature_window(spark, store, env, SPREAD, lo, hi)
     result = build_training_window(spark, store, env, lo, hi, multiplier, min_cost, max_retention)
-    for model in (RETENTION, SPREAD, TRAIN):
-        store.record_finished(spark, env, model, [(lo, hi)])
+    store.record_finished(spark, env, [RETENTION, SPREAD, TRAIN], [(lo, hi)])
     return result
 
 

@@ -161,10 +161,13 @@ class FeatureStore:
             fresh = fresh.unionByName(stored.join(keys, cond, "left_anti"))
         replace_dates(spark, path, schema, with_date(fresh), dates)
 
-    def record_finished(self, spark: SparkSession, env: str, model: str, intervals: list[tuple], finished_at=None) -> None:
-        """Appends finished ``(start, end)`` intervals of a model; done last in every build."""
+    def record_finished(
+        self, spark: SparkSession, env: str, model: str | list[str], intervals: list[tuple], finished_at=None
+    ) -> None:
+        """Appends finished ``(start, end)`` intervals of one or more models in one write; done last in every build."""
         now = finished_at or dt.datetime.now().replace(microsecond=0)
-        rows = [(model, env, _as_datetime(s), _as_datetime(e), now) for s, e in intervals]
+        models = [model] if isinstance(model, str) else list(model)
+        rows = [(m, env, _as_datetime(s), _as_datetime(e), now) for m in models for s, e in intervals]
         spark.createDataFrame(rows, FINISHED_INTERVALS_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.intervals_path(env)
         )

@@ -54,6 +54,17 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def move_own_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Renames a folder this process wrote (staging) to a new table location that does not exist yet."""
+    fs, src = _fs_path(spark, source)
+    _, dst = _fs_path(spark, target)
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def with_date(df: DataFrame, ts_col: str = "ts") -> DataFrame:
     """Adds the ``ds`` partition column, the calendar date of ``ts_col``."""
     return df.withColumn(PARTITION_COL, F.to_date(F.col(ts_col)))
@@ -150,19 +161,34 @@ def stage_dates(
     new_contents: DataFrame,
     dates: Iterable[dt.date | None],
     staging: str,
+    keep_date_list: bool = True,
 ) -> DataFrame:
-    """Writes the new contents of the affected dates (and the date list) to ``staging``; returns the staged rows.
+    """Writes the new contents of the affected dates to ``staging``; returns the staged rows.
 
-    Writing overwrites whatever a cut-off earlier attempt left in ``staging``.
+    With ``keep_date_list`` the affected dates are saved beside the rows, so
+    a later process can redo the swap from the staging folder alone. Writing
+    overwrites whatever a cut-off earlier attempt left in ``staging``.
     """
     stored = stored_schema(schema)
     new_contents.select(*stored.fieldNames()).write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staging)
-    spark.createDataFrame([(d,) for d in dates], "ds date").coalesce(1).write.mode("overwrite").parquet(
-        f"{staging}/_dates"
-    )
+    if keep_date_list:
+        spark.createDataFrame([(d,) for d in dates], "ds date").coalesce(1).write.mode("overwrite").parquet(
+            f"{staging}/_dates"
+        )
     return spark.read.schema(stored).parquet(staging)
 
 
+def file_dates(df: DataFrame) -> set[dt.date | None]:
+    """Partition dates of the files behind a scan, from the file listing alone (no job)."""
+    found = set()
+    for f in df.inputFiles():
+        for part in f.split("/"):
+            if part.startswith(PARTITION_COL + "="):
+                value = part[len(PARTITION_COL) + 1 :]
+                found.add(None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value))
+    return found
+
+
 def staged_dates(spark: SparkSession, staging: str) -> list[dt.date | None]:
     return [r[0] for r in spark.read.schema("ds date").parquet(f"{staging}/_dates").collect()]
 
@@ -180,7 +206,7 @@ def swap_dates(spark: SparkSession, path: str, schema: T.StructType, staging: st
         staged.write.mode("errorifexists").partitionBy(PARTITION_COL).parquet(path)
         return
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COL).parquet(path)
-    kept = set(distinct_dates(staged))
+    kept = file_dates(staged)
     emptied = [d for d in dates if d is not None and d not in kept]
     if emptied:
         _clear_dates(spark, path, schema, emptied)
@@ -207,10 +233,13 @@ def replace_dates(
         return dates
     staging = work_dir(spark, "staging")
     try:
-        staged = stage_dates(spark, schema, new_contents, dates, staging)
+        staged = stage_dates(spark, schema, new_contents, dates, staging, keep_date_list=False)
         if check is not None:
             check(staged.select(*schema.fieldNames()))
-        swap_dates(spark, path, schema, staging, dates)
+        if not path_exists(spark, path):
+            move_own_folder(spark, staging, path)
+        else:
+            swap_dates(spark, path, schema, staging, dates)
     finally:
         remove_own_folder(spark, staging)
     return dates
