@@ -117,12 +117,12 @@ def landing_rank(landed_col: str = "landed_at", drop_col: str = "drop_id") -> Co
     reorder two landings.
     """
     ts = F.col(landed_col)
-    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("decimal(38,0)")
-    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("decimal(38,0)")
-    seconds = F.date_part(F.lit("SECOND"), ts)
-    micros = (
-        (days * F.lit(Decimal(86400)) + clock).cast("decimal(38,0)") * F.lit(Decimal(1_000_000))
-        + (seconds * F.lit(Decimal(1_000_000))).cast("decimal(38,0)")
-    ).cast("decimal(38,0)")
-    shifted_drop = (F.col(drop_col).cast("decimal(38,0)") + F.lit(Decimal(2**63))).cast("decimal(38,0)")
-    return (micros * F.lit(Decimal(2**64)) + shifted_drop).cast("decimal(38,0)")
+    # Microseconds since 1970-01-01 fit a 64-bit integer for every year 1-9999,
+    # so they are summed as longs; only the final pairing with the drop id
+    # needs the 128-bit decimal.
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long")
+    fraction = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    micros = (days * F.lit(86400) + clock) * F.lit(1_000_000) + fraction
+    shifted_drop = F.col(drop_col).cast("decimal(38,0)") + F.lit(Decimal(2**63))
+    return (micros.cast("decimal(38,0)") * F.lit(Decimal(2**64)) + shifted_drop).cast("decimal(38,0)")
