@@ -100,3 +100,21 @@ def test_time_ranges_are_half_open_or_inclusive_as_named(spark):
     closed = [r[0] for r in df.where(ts_between("ts", "2024-11-01", "2024-11-02")).collect()]
     assert sorted(half_open) == [dt.datetime(2024, 11, 1), dt.datetime(2024, 11, 1, 23, 59, 59, 999999)]
     assert sorted(closed) == sorted(half_open + [dt.datetime(2024, 11, 2)])
+
+
+def test_generated_ranges_equal_a_python_loop(spark):
+    from featureloom.sources.generate import as_drop, observation_ranges, split_range
+
+    ranges = split_range(-5, 8)
+    got = as_drop(observation_ranges(spark, ranges, "2024-11-14", num_partitions=3), 7, "2024-11-15 06:00:00")
+    want = []
+    for lo, hi, factor in ranges:
+        for i in range(lo, hi):
+            # SQL's % keeps the sign of the id: -5 % 2 is -1.
+            part = i - 2 * int(i / 2)
+            want.append((i, dt.datetime(2024, 11, 14), part, Decimal(i) * Decimal(factor), 7, dt.datetime(2024, 11, 15, 6)))
+    assert [r[:2] for r in ranges] == [(-5, 1), (1, 8)]
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+    assert [f.dataType.simpleString() for f in got.schema.fields] == [
+        "bigint", "timestamp_ntz", "bigint", "decimal(21,1)", "bigint", "timestamp_ntz"
+    ]

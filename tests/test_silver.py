@@ -16,6 +16,7 @@ CASES = [
     ("sink_partitioned", sj.sink_partitioned, sj.SINK_PARTITIONED_SQL),
     ("ingest_silver_fanout", sj.ingest_silver_fanout, sj.INGEST_SILVER_FANOUT_SQL),
     ("ingest_chunked", sj.ingest_chunked, sj.INGEST_SILVER_SQL),
+    ("generate_raw", sj.generate_raw, sj.GENERATE_RAW_SQL),
 ]
 
 
