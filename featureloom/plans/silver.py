@@ -106,12 +106,6 @@ def fanout_view(drops: DataFrame, keys: Sequence[str] = SILVER_KEY) -> DataFrame
     return fanout_rows(drops, keys, LANDING_ORDER).select(*OBS_COLS)
 
 
-def landing_positions(drops: DataFrame) -> list[tuple[dt.datetime, int]]:
-    """Distinct ``(landed_at, drop_id)`` of a drop table in landing order (one small row per drop)."""
-    rows = drops.select(*LANDING_ORDER).distinct().orderBy(*LANDING_ORDER).collect()
-    return [(r[0], r[1]) for r in rows]
-
-
 def drops_landed(drops: DataFrame, start=None, end=None) -> DataFrame:
     """Drops with ``start <= landed_at < end`` (either bound optional)."""
     cond = F.lit(True)

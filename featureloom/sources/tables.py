@@ -111,8 +111,29 @@ def check_schema(incoming: DataFrame, schema: T.StructType, what: str = "rows")
         raise SchemaMismatch(f"{what} have columns {got}, expected {want}")
 
 
+CLUSTER_COLS = ("part", "ts")
+"""Within each date's files rows are ordered by entity then time, so the Parquet
+row-group statistics of ``part`` and ``ts`` are narrow and entity or time
+predicates skip row groups when the table is read."""
+
+
+def clustered(df: DataFrame) -> DataFrame:
+    """Orders rows inside each task by date, then entity and time (no shuffle).
+
+    The file writer needs rows grouped by the date partition anyway; this
+    ordering satisfies that requirement, so it replaces the writer's own
+    sort instead of adding one.
+    """
+    if PARTITION_COL not in df.columns:
+        return df
+    cols = [PARTITION_COL] + [c for c in CLUSTER_COLS if c in df.columns]
+    return df.sortWithinPartitions(*cols)
+
+
 def create_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (PARTITION_COL,)) -> None:
     """Creates a table from ``df``; fails without writing when ``path`` exists."""
+    if tuple(partition_by) == (PARTITION_COL,):
+        df = clustered(df)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -170,7 +191,7 @@ def stage_dates(
     overwrites whatever a cut-off earlier attempt left in ``staging``.
     """
     stored = stored_schema(schema)
-    new_contents.select(*stored.fieldNames()).write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staging)
+    clustered(new_contents.select(*stored.fieldNames())).write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staging)
     if keep_date_list:
         spark.createDataFrame([(d,) for d in dates], "ds date").coalesce(1).write.mode("overwrite").parquet(
             f"{staging}/_dates"
