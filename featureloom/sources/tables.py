@@ -118,16 +118,20 @@ predicates skip row groups when the table is read."""
 
 
 def clustered(df: DataFrame) -> DataFrame:
-    """Orders rows inside each task by date, then entity and time (no shuffle).
-
-    The file writer needs rows grouped by the date partition anyway; this
-    ordering satisfies that requirement, so it replaces the writer's own
-    sort instead of adding one.
+    """Groups rows by date into evenly sized tasks, ordered by date, entity and time inside each.
+
+    Without this, every task of the producing stage would write one small
+    file for every date it holds (tasks times dates files). The rebalance
+    shuffles rows by date; adaptive execution then splits a date that is
+    too large for one task and merges small ones, so files come out near the
+    advisory partition size and a date holding most rows is still written
+    by many tasks. The ordering inside tasks satisfies the file writer's
+    grouping by date, so it replaces the writer's own sort.
     """
     if PARTITION_COL not in df.columns:
         return df
     cols = [PARTITION_COL] + [c for c in CLUSTER_COLS if c in df.columns]
-    return df.sortWithinPartitions(*cols)
+    return df.hint("rebalance", PARTITION_COL).sortWithinPartitions(*cols)
 
 
 def create_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (PARTITION_COL,)) -> None:
