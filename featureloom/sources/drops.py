@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featureloom.schemas import DROP_SCHEMA
-from featureloom.sources.tables import _fs_path
+from featureloom.sources.tables import _fs_path, clustered
 
 DROP_FOLDER_COL = "drop"
 """Partition column of the landing area: one ``drop=<drop_id>`` folder per drop."""
@@ -126,8 +126,7 @@ def export_drops(drops: DataFrame, landing_dir: str) -> None:
     leaves the other drops' folders alone.
     """
     (
-        drops.withColumn(DROP_FOLDER_COL, F.col("drop_id"))
-        .repartition(DROP_FOLDER_COL)
+        clustered(drops.withColumn(DROP_FOLDER_COL, F.col("drop_id")), (DROP_FOLDER_COL,))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DROP_FOLDER_COL)
@@ -144,7 +143,7 @@ def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType = D
 def bronze_append(drops: DataFrame, bronze_dir: str) -> None:
     """Appends drops unchanged, partitioned by landing date; nothing is matched or removed."""
     (
-        drops.withColumn("landed_ds", F.to_date("landed_at"))
+        clustered(drops.withColumn("landed_ds", F.to_date("landed_at")), ("landed_ds",))
         .write.mode("append")
         .partitionBy("landed_ds")
         .parquet(bronze_dir)

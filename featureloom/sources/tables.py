@@ -117,8 +117,8 @@ row-group statistics of ``part`` and ``ts`` are narrow and entity or time
 predicates skip row groups when the table is read."""
 
 
-def clustered(df: DataFrame) -> DataFrame:
-    """Groups rows by date into evenly sized tasks, ordered by date, entity and time inside each.
+def clustered(df: DataFrame, partition_cols: tuple[str, ...] = (PARTITION_COL,)) -> DataFrame:
+    """Groups rows by partition value into evenly sized tasks, ordered by it, entity and time inside each.
 
     Without this, every task of the producing stage would write one small
     file for every date it holds (tasks times dates files). The rebalance
@@ -128,17 +128,16 @@ def clustered(df: DataFrame) -> DataFrame:
     by many tasks. The ordering inside tasks satisfies the file writer's
     grouping by date, so it replaces the writer's own sort.
     """
-    if PARTITION_COL not in df.columns:
+    partition_cols = tuple(c for c in partition_cols if c in df.columns)
+    if not partition_cols:
         return df
-    cols = [PARTITION_COL] + [c for c in CLUSTER_COLS if c in df.columns]
-    return df.hint("rebalance", PARTITION_COL).sortWithinPartitions(*cols)
+    cols = [*partition_cols] + [c for c in CLUSTER_COLS if c in df.columns and c not in partition_cols]
+    return df.hint("rebalance", *partition_cols).sortWithinPartitions(*cols)
 
 
 def create_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (PARTITION_COL,)) -> None:
     """Creates a table from ``df``; fails without writing when ``path`` exists."""
-    if tuple(partition_by) == (PARTITION_COL,):
-        df = clustered(df)
-    writer = df.write.mode("errorifexists")
+    writer = clustered(df, tuple(partition_by)).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -146,7 +145,7 @@ def create_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (PART
 
 def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (PARTITION_COL,)) -> None:
     """Adds rows without matching anything."""
-    writer = df.write.mode("append")
+    writer = clustered(df, tuple(partition_by)).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
