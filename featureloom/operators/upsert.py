@@ -21,7 +21,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from featureloom.functions import key_not_null, landing_rank
 
@@ -93,20 +92,19 @@ def fanout_rows(
     """
     keyed = drops.where(key_not_null(*keys))
     per_drop = keyed.groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
-    ranked = per_drop.select(
-        *keys,
-        *order,
-        F.row_number().over(w.orderBy(*[F.col(c).desc() for c in order])).alias("_rank"),
-        # Product of the counts of all drops holding the key, kept exact in integers.
-        F.aggregate(
-            F.collect_list("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(1).cast("long"),
-            lambda acc, n: acc * n,
-        ).alias("_copies"),
+    last = F.struct(*order)
+    # One row per key: the last drop, and the product of all the key's drop counts
+    # divided by the last drop's count, kept exact in 64-bit integers. The list of
+    # counts holds one small number per drop holding the key.
+    per_key = per_drop.groupBy(*keys).agg(
+        F.max(last).alias("_last"),
+        F.max_by("_n", last).alias("_last_n"),
+        F.aggregate(F.collect_list("_n"), F.lit(1).cast("long"), lambda acc, n: acc * n).alias("_all"),
     )
-    last = ranked.where("_rank = 1").select(*keys, *order, "_copies")
-    winners = keyed.join(last, [*keys, *order], "inner")
+    winner = per_key.select(
+        *keys, *[F.col("_last")[c].alias(c) for c in order], F.expr("_all div _last_n").alias("_copies")
+    )
+    winners = keyed.join(winner, [*keys, *order], "inner")
     repeated = winners.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
     return repeated.drop("_copies", "_copy").unionByName(drops.where(~key_not_null(*keys)))
 
