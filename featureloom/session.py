@@ -14,13 +14,24 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Writes rebalance rows by date; a date too large for one task is split.
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Target size of a shuffle partition, hence of a written file.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Zone-less timestamps must not shift with the session zone.
     "spark.sql.session.timeZone": "UTC",
 }
 
 
+def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Adds :data:`RECOMMENDED_CONF` to a session builder (settings given later still win)."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set to a fresh local one only when unset.
+    """The cluster's shared checkpoint folder; a fresh local one only for an unset local session.
 
     Every table a job writes for its own use (staging, intermediate tables,
     stream checkpoints) lives below this folder, so executors on any node can
@@ -31,6 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            # Executors on other machines could not see a folder on this one.
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="featureloom-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
