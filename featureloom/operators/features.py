@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featureloom.functions import decimal_mean_double, narrow_to_int, threshold_label, ts_between, ts_in_range
+from featureloom.operators.upsert import latest_key_totals
 
 FEATURE_KEY = ("part", "ts")
 DEFAULT_MULTIPLIER = 5.0
@@ -64,6 +65,28 @@ def squared_mean(
     return means.select("part", "ts", (F.col("mean_value") * F.col("mean_value")).alias(name))
 
 
+def squared_mean_of_drops(drops: DataFrame, name: str, start=None, end=None, value_col: str = "value") -> DataFrame:
+    """:func:`squared_mean` of the silver rows a full ingest of ``drops`` leaves, without building them.
+
+    The time window and any filter on ``part`` are on the key, so they apply
+    to the raw rows before the last drop per key is chosen.
+    """
+    scale = _value_scale(drops, value_col)
+    totals = latest_key_totals(drops.where(ts_in_range("ts", start, end)), value_col)
+    mean = decimal_mean_double(F.col("_total"), F.col("_count"), scale)
+    return totals.select("part", "ts", (mean * mean).alias(name))
+
+
+def retention_of_drops(drops: DataFrame, start=None, end=None) -> DataFrame:
+    """Feature 1 straight from the retention drops (equal to :func:`retention_feature` of their silver)."""
+    return squared_mean_of_drops(drops, "mean_cust_retention", start, end)
+
+
+def cost_spread_of_drops(drops: DataFrame, start=None, end=None) -> DataFrame:
+    """Feature 2 straight from the cost drops (equal to :func:`cost_spread_feature` of their silver)."""
+    return squared_mean_of_drops(drops.where(F.col("part") < COST_PART_LIMIT), "cust_cost_spread", start, end)
+
+
 def retention_feature(silver: DataFrame, start=None, end=None) -> DataFrame:
     """Feature 1, ``mean_cust_retention``: squared mean of silver 1 per ``(part, ts)``."""
     return squared_mean(silver, "mean_cust_retention", start, end)

@@ -60,6 +60,38 @@ def latest_rows(
     return winners.unionByName(drops.where(~key_not_null(*keys)))
 
 
+def latest_key_totals(
+    drops: DataFrame,
+    value_col: str = "value",
+    keys: Sequence[str] = SILVER_KEY,
+    order: Sequence[str] = LANDING_ORDER,
+) -> DataFrame:
+    """Per key, the sum and count of non-NULL ``value_col`` over the rows :func:`latest_rows` leaves.
+
+    Returns ``keys``, ``_total`` and ``_count``. A non-NULL key takes the
+    totals of its last drop; a key with a NULL part counts every drop's rows
+    (such rows are never replaced). Rows are aggregated to one row per key
+    and drop first, map-side, and the last drop's totals are then picked per
+    key, so the raw rows are read once and never joined back.
+    """
+    ranked = _ranked(drops, order)
+    per_drop = ranked.groupBy(*keys, RANK_COL).agg(
+        F.sum(value_col).alias("_drop_total"), F.count(value_col).alias("_drop_count")
+    )
+    per_key = per_drop.groupBy(*keys).agg(
+        F.max_by("_drop_total", RANK_COL).alias("_last_total"),
+        F.max_by("_drop_count", RANK_COL).alias("_last_count"),
+        F.sum("_drop_total").alias("_all_total"),
+        F.sum("_drop_count").alias("_all_count"),
+    )
+    replaced = key_not_null(*keys)
+    return per_key.select(
+        *keys,
+        F.when(replaced, F.col("_last_total")).otherwise(F.col("_all_total")).alias("_total"),
+        F.when(replaced, F.col("_last_count")).otherwise(F.col("_all_count")).alias("_count"),
+    )
+
+
 def upsert_rows(
     stored: DataFrame,
     drops: DataFrame,

@@ -4,7 +4,10 @@ Each job takes ``(spark, source_dir)`` plus keyword parameters, reads its
 input tables by name from ``source_dir`` and returns a lazy DataFrame.
 Silver tables are derived from the drops with the same rule the ingest
 uses (per non-NULL ``(ts, part)``, the rows of the last drop holding it;
-every NULL-key row), so these jobs need no stored state.
+every NULL-key row), so these jobs need no stored state. The two features
+are computed straight from the drops: per key and drop the value totals are
+aggregated map-side, then the last drop's totals are kept per key, which
+gives the features of that silver without building its rows.
 """
 
 from __future__ import annotations
@@ -35,12 +38,12 @@ def silver_2(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_retention(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
     """Feature 1 over ``[start, end)`` (default all time), negative parts kept."""
-    return feat.retention_feature(silver_1(spark, source_dir), start, end)
+    return feat.retention_of_drops(drops_of(spark, source_dir, RETENTION_DROPS), start, end)
 
 
 def feature_cost_spread(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
     """Feature 2 over ``[start, end)`` (default all time), for ``part < 4``."""
-    return feat.cost_spread_feature(silver_2(spark, source_dir), start, end)
+    return feat.cost_spread_of_drops(drops_of(spark, source_dir, COST_DROPS), start, end)
 
 
 def training_set(

@@ -25,3 +25,21 @@ CASES = [
 def test_matches_sql(spark, data_root, name, job, sql, folder):
     table_dir = f"{data_root}/{folder}"
     assert_same(job(spark, table_dir), sql, table_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_features_from_drops_equal_features_of_their_silver(spark, data_root, folder):
+    from featureloom.operators import features as feat
+    from featureloom.plans.jobs_common import COST_DROPS, RETENTION_DROPS, drops_of
+    from featureloom.plans.silver import silver_view
+    from tests.helpers import rows_of
+
+    table_dir = f"{data_root}/{folder}"
+    retention = drops_of(spark, table_dir, RETENTION_DROPS)
+    cost = drops_of(spark, table_dir, COST_DROPS)
+    window = ("2024-11-05 06:00:00", "2024-11-20 00:00:00")
+    assert rows_of(feat.retention_of_drops(retention)) == rows_of(feat.retention_feature(silver_view(retention)))
+    assert rows_of(feat.retention_of_drops(retention, *window)) == rows_of(
+        feat.retention_feature(silver_view(retention), *window)
+    )
+    assert rows_of(feat.cost_spread_of_drops(cost)) == rows_of(feat.cost_spread_feature(silver_view(cost)))

@@ -109,3 +109,11 @@ def test_redone_stream_batch_adds_nothing_twice(spark, tmp_dir):
 
     stored_feature = read_table(spark, f"{tmp_dir}/feature", RETENTION_SCHEMA)
     assert rows_of(stored_feature) == rows_of(retention_feature(silver))
+
+
+def test_features_of_drops_equal_features_of_their_latest_rows(spark):
+    from featureloom.operators.features import retention_feature, retention_of_drops
+    from tests.helpers import rows_of
+
+    drops = spark.createDataFrame(DROPS, DROP_SCHEMA)
+    assert rows_of(retention_of_drops(drops)) == rows_of(retention_feature(latest_rows(drops)))
