@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featureloom.operators import features as feat
 from featureloom.operators import intervals as iv
@@ -22,7 +23,7 @@ from featureloom.plans.store import (
     audit_negative_parts,
     replace_rows_by_key,
 )
-from featureloom.schemas import GOLD_SCHEMA, RETENTION_SCHEMA
+from featureloom.schemas import GOLD_SCHEMA
 from featureloom.sources.tables import path_exists, read_table, replace_dates, with_date
 
 SILVER_1 = "silver_1"
@@ -218,21 +219,35 @@ def backfill(
     return len(plan)
 
 
+def gold_schema_of(rows: DataFrame) -> T.StructType:
+    """The first published schema whose columns ``rows`` has: training rows with features, then each model."""
+    for schema in (GOLD_SCHEMA, *MODEL_SCHEMAS.values()):
+        if set(schema.fieldNames()) <= set(rows.columns):
+            return schema
+    raise ValueError(f"no published schema matches columns {rows.columns}")
+
+
 def publish_gold(
-    spark: SparkSession, rows: DataFrame, gold_path: str, env: str, keys: Sequence[str] = ("part", "ts")
+    spark: SparkSession,
+    rows: DataFrame,
+    gold_path: str,
+    env: str,
+    keys: Sequence[str] = ("part", "ts"),
+    schema: T.StructType | None = None,
 ) -> bool:
     """Upserts ``rows`` into a gold table on ``keys``, only in production and only when there are rows.
 
     All gold rows of a published key (repeated ones too) are replaced by the
     source rows; other keys stay as they are; new keys are inserted. The
-    gold table is created when absent and keeps its stored schema. Returns
-    whether anything was written.
+    gold table is created when absent, with ``schema`` (by default the first
+    published schema whose columns ``rows`` has). Returns whether anything
+    was written.
     """
     if env != PRODUCTION:
         return False
     if rows.isEmpty():
         return False
-    schema = GOLD_SCHEMA if set(GOLD_SCHEMA.fieldNames()) <= set(rows.columns) else RETENTION_SCHEMA
+    schema = schema or gold_schema_of(rows)
     source = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     incoming = with_date(source)
     dates = [r[0] for r in incoming.select("ds").distinct().collect()]
