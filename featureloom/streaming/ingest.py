@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,7 +79,14 @@ class DropBatchWriter:
         spark = batch.sparkSession
         staging = self._staging(batch_id)
         if not path_exists(spark, f"{staging}/_complete/_SUCCESS"):
-            if not self._stage(spark, batch, staging):
+            # A micro-batch is bounded by the trigger size and is read by several
+            # jobs while staging, so it is kept (memory, spilling to disk) until then.
+            kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                staged = self._stage(spark, kept, staging)
+            finally:
+                kept.unpersist()
+            if not staged:
                 return
             spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{staging}/_complete")
         self._swap(spark, staging)
