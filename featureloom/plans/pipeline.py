@@ -21,9 +21,10 @@ from featureloom.plans.store import (
     PRODUCTION,
     FeatureStore,
     audit_negative_parts,
+    dates_overlapping,
     replace_rows_by_key,
 )
-from featureloom.schemas import GOLD_SCHEMA
+from featureloom.schemas import GOLD_SCHEMA, OBSERVATION_SCHEMA
 from featureloom.sources.tables import path_exists, read_table, replace_dates, with_date
 
 SILVER_1 = "silver_1"
@@ -69,18 +70,24 @@ def ingest(spark: SparkSession, store: FeatureStore, env: str, drops_1: DataFram
     return t1, t2
 
 
-def read_silver(spark: SparkSession, store: FeatureStore, env: str, table: str) -> DataFrame:
-    return silver.read_silver(spark, store.silver_path(env, table))
+def read_silver(
+    spark: SparkSession, store: FeatureStore, env: str, table: str, dates: Sequence[dt.date] | None = None
+) -> DataFrame:
+    """A stored silver table; with ``dates``, only those date partitions are listed and read."""
+    return read_table(spark, store.silver_path(env, table), OBSERVATION_SCHEMA, dates)
 
 
 def build_feature_window(
     spark: SparkSession, store: FeatureStore, env: str, model: str, lo, hi, audit: bool = True
 ) -> list:
     """Computes one feature over ``[lo, hi)`` from its stored silver and replaces that window."""
+    # The window's dates prune the silver scan to their partitions; the time
+    # filter then trims the first and last date.
+    dates = dates_overlapping(lo, hi)
     if model == RETENTION:
-        rows = feat.retention_feature(read_silver(spark, store, env, SILVER_1), lo, hi)
+        rows = feat.retention_feature(read_silver(spark, store, env, SILVER_1, dates), lo, hi)
     elif model == SPREAD:
-        rows = feat.cost_spread_feature(read_silver(spark, store, env, SILVER_2), lo, hi)
+        rows = feat.cost_spread_feature(read_silver(spark, store, env, SILVER_2, dates), lo, hi)
     else:
         raise KeyError(model)
     check = audit_negative_parts(model, model) if audit else None
@@ -188,7 +195,7 @@ def restate_dates(spark: SparkSession, store: FeatureStore, env: str, model: str
     if not days:
         return
     table = SILVER_1 if model == RETENTION else SILVER_2
-    rows = read_silver(spark, store, env, table).where(F.to_date("ts").isin(days))
+    rows = read_silver(spark, store, env, table, days)
     feature = (feat.retention_feature if model == RETENTION else feat.cost_spread_feature)(rows)
     schema = MODEL_SCHEMAS[model]
     check = audit_negative_parts(model, model) if audit else None
