@@ -21,7 +21,7 @@ from featureloom.plans import silver
 from featureloom.plans.feature_jobs import feature_retention
 from featureloom.plans.jobs_common import COST_DROPS, RETENTION_DROPS, drops_of
 from featureloom.plans.models import ModelContext, PythonModel, SqlModel, map_batches, run_python_model, run_sql_model
-from featureloom.plans.store import FeatureStore, audit_negative_parts
+from featureloom.plans.store import FeatureStore, audit_negative_parts, dates_overlapping
 from featureloom.schemas import TRAINING_SCHEMA
 from featureloom.session import work_dir
 from featureloom.sources.tables import create_table
@@ -84,7 +84,8 @@ def sql_model_run(
     """Feature 2 evaluated from its SQL definition over ``[start, end)`` and stored."""
     store, env = FeatureStore(work_dir(spark, "store")), "dev"
     silver.ingest_drops(spark, drops_of(spark, source_dir, COST_DROPS), store.silver_path(env, pl.SILVER_2))
-    inputs = {"silver_2": pl.read_silver(spark, store, env, pl.SILVER_2)}
+    # The model's window filter is on ts; the window's dates also prune the input to its partitions.
+    inputs = {"silver_2": pl.read_silver(spark, store, env, pl.SILVER_2, dates_overlapping(start, end))}
     return run_sql_model(spark, store, env, COST_SPREAD_MODEL, inputs, start, end, {"part_limit": 4})
 
 
