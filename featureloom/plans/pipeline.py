@@ -265,3 +265,17 @@ def publish_gold(
         merged = incoming
     replace_dates(spark, gold_path, schema, merged, dates)
     return True
+
+
+def publish_hook(store: FeatureStore, env: str):
+    """A post-write hook for the model runners: upserts each stored window into the model's gold table.
+
+    Called as ``hook(spark, window_rows, model, start, end)`` after a window
+    is written; like :func:`publish_gold`, it writes only in production and
+    only when the window has rows.
+    """
+
+    def hook(spark: SparkSession, rows: DataFrame, model: str, start, end) -> None:
+        publish_gold(spark, rows, store.gold_path(model), env)
+
+    return hook
