@@ -22,9 +22,9 @@ from featureloom.plans.feature_jobs import feature_retention
 from featureloom.plans.jobs_common import COST_DROPS, RETENTION_DROPS, drops_of
 from featureloom.plans.models import ModelContext, PythonModel, SqlModel, map_batches, run_python_model, run_sql_model
 from featureloom.plans.store import FeatureStore, audit_negative_parts, dates_overlapping
-from featureloom.schemas import TRAINING_SCHEMA
+from featureloom.schemas import COST_SPREAD_SCHEMA, TRAINING_SCHEMA
 from featureloom.session import work_dir
-from featureloom.sources.tables import create_table
+from featureloom.sources.tables import create_table, read_table
 
 COST_SPREAD_QUERY = """
 SELECT part, ts, m * m AS cust_cost_spread
@@ -101,6 +101,22 @@ def python_model_run(
     return run_python_model(context, TRAIN_MODEL, start, end, PROJECT_VARIABLES)
 
 
+
+def post_write_hook(
+    spark: SparkSession, source_dir: str, start: str = "2024-11-02 00:00:00", end: str = "2024-12-01 00:00:00"
+) -> DataFrame:
+    """Feature 2 evaluated from its SQL definition in production, with the publishing hook after the write.
+
+    The hook receives the stored window and upserts it into the model's gold
+    table; the job returns the gold table, which must hold the window's rows.
+    """
+    store, env = FeatureStore(work_dir(spark, "store")), "prod"
+    silver.ingest_drops(spark, drops_of(spark, source_dir, COST_DROPS), store.silver_path(env, pl.SILVER_2))
+    inputs = {"silver_2": pl.read_silver(spark, store, env, pl.SILVER_2, dates_overlapping(start, end))}
+    hooks = [pl.publish_hook(store, env)]
+    run_sql_model(spark, store, env, COST_SPREAD_MODEL, inputs, start, end, {"part_limit": 4}, hooks=hooks)
+    return read_table(spark, store.gold_path(COST_SPREAD_MODEL.name), COST_SPREAD_SCHEMA)
+
 BATCH_OUTPUT = T.StructType(
     [
         T.StructField("part", T.LongType()),

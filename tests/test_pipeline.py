@@ -29,6 +29,13 @@ def test_sql_model_equals_operator(spark, data_root):
     assert_same(mj.sql_model_run(spark, table_dir), mj.SQL_MODEL_RUN_SQL, table_dir)
 
 
+def test_post_write_hook_publishes_the_model_window_to_gold(spark, data_root):
+    from featureloom.plans import model_jobs as mj
+
+    table_dir = f"{data_root}/sf0.01"
+    assert_same(mj.post_write_hook(spark, table_dir), mj.SQL_MODEL_RUN_SQL, table_dir)
+
+
 def test_python_model_equals_training_table(spark, data_root):
     from featureloom.plans import model_jobs as mj
 
