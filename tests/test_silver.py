@@ -92,3 +92,22 @@ def test_first_load_refuses_existing_table(spark, sf0001, tmp_dir):
     with pytest.raises(FileExistsError):
         silver.first_load(spark, drops, target)
     assert rows_of(silver.read_silver(spark, target)) == before
+
+
+def test_written_files_hold_one_date_each_ordered_by_entity_then_time(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from featureloom.sources.tables import create_table, with_date
+
+    rows = spark.range(0, 4000, numPartitions=7).select(
+        (F.col("id") * 7919 % 5).alias("part"),
+        F.timestamp_seconds(F.lit(1731024000) + F.col("id") * 997 % 259200).cast("timestamp_ntz").alias("ts"),
+        F.col("id"),
+    )
+    create_table(with_date(rows), f"{tmp_dir}/t")
+    back = spark.read.parquet(f"{tmp_dir}/t").select("*", F.col("_metadata.file_path").alias("f"))
+    assert back.count() == 4000
+    assert back.groupBy("f").agg(F.countDistinct("ds").alias("dates")).where("dates != 1").isEmpty()
+    for f in back.select("f").distinct().collect():
+        got = [(r.part, r.ts) for r in spark.read.parquet(f.f).select("part", "ts").collect()]
+        assert got == sorted(got)
