@@ -106,7 +106,9 @@ def upsert_rows(
     """
     columns = list(columns or stored.columns)
     incoming = latest_rows(drops, keys, order)
-    drop_keys = incoming.where(key_not_null(*keys)).select(*keys).distinct()
+    # Every non-NULL key of the drops has a last drop, so the per-key aggregate
+    # is exactly the set of keys to replace (and its exchange is reused).
+    drop_keys = latest_per_key(drops, keys, order).select(*keys)
     survivors = stored.join(drop_keys, list(keys), "left_anti")
     return survivors.select(*columns).unionByName(incoming.select(*columns))
 
