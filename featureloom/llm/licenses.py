@@ -15,7 +15,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.llm.text import document_rows, original_id
+from featureloom.llm.text import document_rows, once, original_id
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -128,13 +128,13 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
     )
     rows = document_rows(docs)
     words = F.regexp_extract_all(F.translate("text", UPPER, UPPER.lower()), F.lit(WORD), F.lit(0))
-    rows = rows.select("doc_id", words.alias("words"))
+    rows = rows.select("doc_id", once(words).alias("words"))
     hits = F.array_compact(
         F.transform(
             "words", lambda word, i: F.when(word.isin(list(index)), F.struct(word.alias("word"), i.alias("at")))
         )
     )
-    rows = rows.select("doc_id", "words", hits.alias("hits"))
+    rows = rows.select("doc_id", "words", once(hits).alias("hits"))
 
     def started(hit: Column) -> Column:
         return F.transform(

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.llm.text import once
+
 WHITE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -90,7 +92,7 @@ def measures(text: Column) -> dict[str, Column]:
         "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "words": F.filter(F.split(text, r"[ \t-\r]+"), lambda word: word != ""),
+        "words": once(F.filter(F.split(text, r"[ \t-\r]+"), lambda word: word != "")),
     }
 
 

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RADIX = 0x9E3779B97F4A7C15  # any odd number serves; odd numbers have an inverse modulo 2^64
@@ -32,6 +32,14 @@ def original_id(column="doc_id"):
     return F.nullif(F.col(column), F.lit(NO_ID)).alias("doc_id")
 
 
+def once(value: Column) -> Column:
+    """Has Spark work out ``value`` once for each row, even if a later filter or lambda refers to it.
+
+    The optimizer copies plain projections into whatever uses them, which inside a lambda means once per element.
+    """
+    return F.explode(F.array(value))
+
+
 def slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cuts batches into runs of whole documents of about ``most_bytes`` of text; a longer text stands alone."""
     for batch in batches:
