@@ -1,11 +1,12 @@
 """Removal of repeated byte strings with suffix arrays built by induced sorting, one shard at a time.
 
 Every window of bytes is filed under the gram of its own bytes that hashes lowest. Neighbouring windows mostly share
-that gram, so a text falls into few segments, and equal windows always lie in segments of one gram. Grams that occur
-once need no further look. The segments of all others are reduced to distinct ones and dealt to shards by gram;
-each shard sorts its suffixes, and common prefixes of a window's length show which windows are equal.
+that gram, so a text falls into few segments, and equal windows always lie in segments of one gram. If all segments of
+a gram are equal, the first one stays and its copies go. Only the segments of other grams need their windows compared.
+They are dealt to shards by gram; each shard sorts its suffixes, and common prefixes of a window's length show which
+windows are equal.
 
-Grams with very many distinct segments are spread over shards. What comes first in each of those is compared again.
+A gram with very many segments is dealt to several shards. What comes first in each of those is compared again.
 """
 
 from __future__ import annotations
@@ -17,16 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.llm.components import saved
-from featureloom.llm.text import Names, covered, document_rows, lists, original_id, slices, text_bytes
+from featureloom.llm.text import Names, covered, document_rows, lists, mixed, original_id, slices, text_bytes
 
 WINDOW = 100
 GRAM = 24
 SHARD_BYTES = 1 << 20
-HEAVY = 100_000  # a gram with over this fraction (1 / HEAVY) of all segments is spread, so there are never more of them
-HEAVY_FROM = 1000  # nor is a gram with fewer segments than this spread
-SPREAD = 64
-BREAK = 0xFF  # no UTF-8 text holds this byte
+SEGMENTS = 20_000  # a gram with more segments than this is dealt to several shards
+SPREAD = 16  # a gram's segments are matched with its count in this many parts
+BREAK = b"\xff"  # no UTF-8 text holds this byte
 
 
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
@@ -139,7 +138,7 @@ def first_windows(texts: list[bytes], doc_ids: np.ndarray, starts: np.ndarray, w
 
     A segment stands at ``starts`` in document ``doc_ids``; documents, then places, give the order.
     """
-    data = np.frombuffer(b"".join(text + b"\xff" for text in texts), np.uint8)
+    data = np.frombuffer(b"".join(text + BREAK for text in texts), np.uint8)
     sizes = np.array([len(text) + 1 for text in texts])
     offsets = np.cumsum(sizes) - sizes
     sa = suffix_array(np.append(data.astype(np.int16) + 1, 0).astype(np.int16), window)
@@ -189,29 +188,52 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         data, offsets = text_bytes(batch.column("text"))
         names = Names(data)
         low, high, at = segments(names, offsets, window)
-        rows = np.searchsorted(offsets, low, "right") - 1
-        return data, offsets, names, low, high, at, rows, np.array(batch.column("doc_id"))
-
-    def doubtful(batch: pa.RecordBatch, at: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        places, of = lists(batch.column("lone"))
-        return ~np.isin(at, places + offsets[of] if len(places) else places)
+        keys = names.between(at, at + min(GRAM, window))
+        return data, offsets, names, low, high, at, keys, np.searchsorted(offsets, low, "right") - 1
+
+    def standing(batch: pa.RecordBatch, offsets: np.ndarray, at: np.ndarray, keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Marks the segments that stay whole: the text's first ones of the grams listed in ``whole``."""
+        places, of = lists(batch.column("whole"))
+        _, first, group = np.unique(mixed(keys) + rows.astype(np.uint64), return_index=True, return_inverse=True)
+        stays = np.zeros(len(at), bool)
+        if len(places):
+            stays[first[np.unique(group[np.isin(at, places + offsets[of])])]] = True
+        return stays
+
+    def all_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            _, offsets, names, low, high, at, keys, rows = cut(batch)
+            content = names.between(low, high + window - 1)
+            columns = [keys.view(np.int64), content.view(np.int64), np.array(batch.column("doc_id"))[rows], (at - offsets[rows]).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["key", "content", "doc_id", "at"])
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def other_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            _, offsets, names, _, _, at, rows, ids = cut(batch)
-            keys = names.between(at, at + min(GRAM, window)).view(np.int64)
-            columns = [pa.array(keys), pa.array(ids[rows]), pa.array((at - offsets[rows]).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "at"])
+            _, offsets, _, _, _, at, keys, rows = cut(batch)
+            chosen = ~standing(batch, offsets, at, keys, rows)
+            columns = [keys.view(np.int64), np.array(batch.column("doc_id"))[rows], (at - offsets[rows]).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(column[chosen]) for column in columns], ["key", "doc_id", "at"])
 
-    def shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def open_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            data, offsets, names, low, high, at, rows, ids = cut(batch)
-            chosen = np.flatnonzero(doubtful(batch, at, rows, offsets))
-            keys = names.between(at[chosen], at[chosen] + min(GRAM, window)).view(np.int64)
-            whole = data.tobytes()
-            texts = [whole[a : b + window - 1] for a, b in zip(low[chosen].tolist(), high[chosen].tolist(), strict=True)]
-            columns = [pa.array(keys), pa.array(texts, pa.binary()), pa.array(ids[rows[chosen]]), pa.array((low - offsets[rows])[chosen])]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "segment", "doc_id", "start"])
+            data, offsets, _, low, high, at, keys, rows = cut(batch)
+            listed, shards = open_places(batch, offsets)
+            known = np.isin(listed, at)  # a place may be that of another text with the same id
+            order, shards = np.searchsorted(at, listed[known]), shards[known]
+            whole, ids = data.tobytes(), np.array(batch.column("doc_id"))
+            texts = [whole[a : b + window - 1] for a, b in zip(low[order].tolist(), high[order].tolist(), strict=True)]
+            columns = [pa.array(keys[order].view(np.int64)), pa.array(texts, pa.binary()), pa.array(ids[rows[order]])]
+            columns += [pa.array((low - offsets[rows])[order]), pa.array(shards)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "segment", "doc_id", "start", "shards"])
+
+    def open_places(batch: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The grams whose windows must be compared, by place, and the number of shards of each."""
+        listed, of = lists(batch.column("open"))
+        if not len(listed):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # A place and its number of shards come as one number.
+        places, index = np.unique((listed & 0x7FFFFFFF) + offsets[of], return_index=True)
+        return places, listed[index] >> 31
 
     def first_in_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs of windows that come first; of spread grams, single windows with their hash, to be compared again."""
@@ -259,9 +281,9 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            data, offsets, _, low, high, at, rows, _ = cut(batch)
-            open_runs = doubtful(batch, at, rows, offsets)
-            repeated = covered(low[open_runs], high[open_runs], len(data))
+            data, offsets, _, low, high, at, keys, rows = cut(batch)
+            moved = ~standing(batch, offsets, at, keys, rows)
+            repeated = covered(low[moved], high[moved], len(data))
             ranges, of = lists(batch.column("first"))
             for (start, stop), row in zip(((r["start"], r["stop"]) for r in ranges), of, strict=True):
                 repeated[offsets[row] + start : min(offsets[row] + stop, offsets[row + 1])] = False
@@ -278,27 +300,40 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             )
 
     rows = document_rows(docs)
-    lone = (
-        rows.mapInArrow(grams, "key long, doc_id long, at int")
+    grams = (
+        rows.mapInArrow(all_segments, "key long, content long, doc_id long, at int")
         .groupBy("key")
-        .agg(F.count("*").alias("many"), F.min("doc_id").alias("doc_id"), F.min("at").alias("at"))
-        .where("many = 1")
+        .agg(
+            F.count("*").alias("many"),
+            F.min("content").alias("least"),
+            F.max("content").alias("most"),
+            F.min("doc_id").alias("doc_id"),
+            F.min_by("at", "doc_id").alias("at"),
+        )
+    )
+    whole = grams.where("least = most").groupBy("doc_id").agg(F.collect_list("at").alias("whole"))
+    marked = rows.join(whole, "doc_id", "left")
+    differing = grams.where("least != most").select(
+        "key", (1 + F.col("many") / SEGMENTS).cast("long").alias("shards"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
+    )
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")
+    listed = (
+        marked.mapInArrow(other_segments, "key long, doc_id long, at int")
+        .withColumn("part", part)
+        .join(differing, ["key", "part"])
         .groupBy("doc_id")
-        .agg(F.collect_list("at").alias("lone"))
+        .agg(F.collect_list(F.shiftleft("shards", 31) + F.col("at")).alias("open"))
     )
-    marked = rows.join(lone, "doc_id", "left")
     distinct = (
-        marked.mapInArrow(shared_segments, "key long, segment binary, doc_id long, start long")
-        .groupBy("key", "segment")
+        marked.join(listed, "doc_id")
+        .mapInArrow(open_segments, "key long, segment binary, doc_id long, start long, shards long")
+        .groupBy("key", "segment", "shards")
         .agg(F.min(F.struct("doc_id", "start")).alias("place"))
-        .select("key", "segment", "place.*")
     )
-    distinct = saved(distinct)
-    heavy = distinct.groupBy("key").count().where(F.col("count") > max(HEAVY_FROM, distinct.count() // HEAVY))
-    heavy = F.broadcast(heavy.select("key", F.lit(True).alias("spread")))
-    sharded = distinct.join(heavy, "key", "left").withColumn("spread", F.coalesce("spread", F.lit(False)))
-    part = F.when(F.col("spread"), F.pmod(F.xxhash64("segment"), F.lit(SPREAD))).otherwise(0)
-    sharded = sharded.withColumn("part", part).repartition("key", "part").sortWithinPartitions("key")
+    sharded = distinct.select(
+        "key", "segment", "place.*", (F.col("shards") > 1).alias("spread"), F.expr("pmod(xxhash64(segment), shards)").alias("part")
+    )
+    sharded = sharded.repartition("key", "part").sortWithinPartitions("key")
     first = (
         sharded.mapInArrow(first_in_shard, "doc_id long, start long, stop long, window long, settled boolean")
         .groupBy("window", F.when(F.col("settled"), F.struct("doc_id", "start")).alias("own"))
