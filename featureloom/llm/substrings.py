@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.llm.text import Names, covered, document_rows, lists, mixed, original_id, slices, text_bytes, words
+from featureloom.llm.text import Names, covered, document_rows, listed, lists, mixed, original_id, slices, text_bytes, words
 
 WINDOW = 50
 ROUNDS = 16
@@ -134,18 +134,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
         .groupBy("key")
         .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
         .where("doc_id = last")
-        .groupBy("doc_id")
-        .agg(F.collect_list("key").alias("lone"))
     )
-    doubtful = rows.join(lone, "doc_id", "left")
-    first = (
-        doubtful.mapInArrow(whole_windows, keyed)
-        .groupBy("key")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id")
-        .agg(F.collect_list("key").alias("first"))
-    )
-    result = doubtful.join(first, "doc_id", "left").mapInArrow(
+    doubtful = rows.join(listed(lone, "key", "lone"), "doc_id", "left")
+    first = doubtful.mapInArrow(whole_windows, keyed).groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    result = doubtful.join(listed(first, "key", "first"), "doc_id", "left").mapInArrow(
         kept, "doc_id long, n_words long, n_removed long, text string"
     )
     return result.select(original_id(), "n_words", "n_removed", "text")

@@ -112,6 +112,15 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(steps)[:size] > 0
 
 
+def listed(rows: DataFrame, value: Column | str, name: str) -> DataFrame:
+    """Gathers ``value`` of each ``doc_id`` in one list, whose size the text bounds.
+
+    Nearly every document has its values in every partition, so plain rows shuffle smaller than partial lists.
+    """
+    rows = rows.select("doc_id", (F.col(value) if isinstance(value, str) else value).alias(name))
+    return rows.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(name).alias(name))
+
+
 def lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values of a list column, end to end, and the row that each belongs to; a null list is empty."""
     sizes = np.array(column.value_lengths().fill_null(0))
