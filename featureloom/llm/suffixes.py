@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.llm.text import Names, covered, document_rows, lists, mixed, original_id, slices, text_bytes
+from featureloom.llm.text import Names, covered, document_rows, listed, lists, mixed, original_id, slices, text_bytes
 
 WINDOW = 100
-GRAM = 24
+GRAM = 20
 SHARD_BYTES = 1 << 20
 SEGMENTS = 20_000  # a gram with more segments than this is dealt to several shards
 SPREAD = 16  # a gram's segments are matched with its count in this many parts
@@ -217,9 +217,9 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def open_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets, _, low, high, at, keys, rows = cut(batch)
-            listed, shards = open_places(batch, offsets)
-            known = np.isin(listed, at)  # a place may be that of another text with the same id
-            order, shards = np.searchsorted(at, listed[known]), shards[known]
+            places, shards = open_places(batch, offsets)
+            known = np.isin(places, at)  # a place may be that of another text with the same id
+            order, shards = np.searchsorted(at, places[known]), shards[known]
             whole, ids = data.tobytes(), np.array(batch.column("doc_id"))
             texts = [whole[a : b + window - 1] for a, b in zip(low[order].tolist(), high[order].tolist(), strict=True)]
             columns = [pa.array(keys[order].view(np.int64)), pa.array(texts, pa.binary()), pa.array(ids[rows[order]])]
@@ -228,12 +228,12 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def open_places(batch: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The grams whose windows must be compared, by place, and the number of shards of each."""
-        listed, of = lists(batch.column("open"))
-        if not len(listed):
+        found, of = lists(batch.column("open"))
+        if not len(found):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         # A place and its number of shards come as one number.
-        places, index = np.unique((listed & 0x7FFFFFFF) + offsets[of], return_index=True)
-        return places, listed[index] >> 31
+        places, index = np.unique((found & 0x7FFFFFFF) + offsets[of], return_index=True)
+        return places, found[index] >> 31
 
     def first_in_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs of windows that come first; of spread grams, single windows with their hash, to be compared again."""
@@ -304,28 +304,30 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         rows.mapInArrow(all_segments, "key long, content long, doc_id long, at int")
         .groupBy("key")
         .agg(
-            F.count("*").alias("many"),
-            F.min("content").alias("least"),
-            F.max("content").alias("most"),
-            F.min("doc_id").alias("doc_id"),
-            F.min_by("at", "doc_id").alias("at"),
+            # One struct keeps both uses below alike, so Spark shuffles the segments once for both.
+            F.struct(
+                F.count("*").alias("many"),
+                F.min("content").alias("least"),
+                F.max("content").alias("most"),
+                F.min("doc_id").alias("doc_id"),
+                F.min_by("at", "doc_id").alias("at"),
+            ).alias("gram")
         )
     )
-    whole = grams.where("least = most").groupBy("doc_id").agg(F.collect_list("at").alias("whole"))
+    whole = listed(grams.where("gram.least = gram.most").select("gram.*"), "at", "whole")
     marked = rows.join(whole, "doc_id", "left")
-    differing = grams.where("least != most").select(
-        "key", (1 + F.col("many") / SEGMENTS).cast("long").alias("shards"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
+    differing = grams.where("gram.least != gram.most").select(
+        "key", (1 + F.col("gram.many") / SEGMENTS).cast("long").alias("shards"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
     )
     part = F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")
-    listed = (
+    differing = (
         marked.mapInArrow(other_segments, "key long, doc_id long, at int")
         .withColumn("part", part)
         .join(differing, ["key", "part"])
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.shiftleft("shards", 31) + F.col("at")).alias("open"))
     )
+    marked = marked.join(listed(differing, F.shiftleft("shards", 31) + F.col("at"), "open"), "doc_id", "left")
     distinct = (
-        marked.join(listed, "doc_id")
+        marked.where("open is not null")
         .mapInArrow(open_segments, "key long, segment binary, doc_id long, start long, shards long")
         .groupBy("key", "segment", "shards")
         .agg(F.min(F.struct("doc_id", "start")).alias("place"))
@@ -338,9 +340,9 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         sharded.mapInArrow(first_in_shard, "doc_id long, start long, stop long, window long, settled boolean")
         .groupBy("window", F.when(F.col("settled"), F.struct("doc_id", "start")).alias("own"))
         .agg(F.min(F.struct("doc_id", "start", "stop")).alias("run"))
-        .groupBy("run.doc_id")
-        .agg(F.collect_list(F.struct("run.start", "run.stop")).alias("first"))
+        .select("run.*")
     )
+    first = listed(first, F.struct("start", "stop"), "first")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, text binary"
     result = marked.join(first, "doc_id", "left").mapInArrow(kept, schema)
     return result.select(original_id(), "n_bytes", "n_removed", "n_spans", "text")
