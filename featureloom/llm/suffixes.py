@@ -216,11 +216,16 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def open_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            data, offsets, _, low, high, at, keys, rows = cut(batch)
+            data, offsets, names, low, high, at, keys, rows = cut(batch)
             places, shards = open_places(batch, offsets)
             known = np.isin(places, at)  # a place may be that of another text with the same id
             order, shards = np.searchsorted(at, places[known]), shards[known]
             whole, ids = data.tobytes(), np.array(batch.column("doc_id"))
+            # Of equal segments, only the first of the slice moves on.
+            content = names.between(low[order], high[order] + window - 1)
+            sort = np.lexsort((low[order], ids[rows[order]], content))
+            sort = sort[np.diff(content[sort], prepend=~content[sort[:1]]) != 0]
+            order, shards = order[sort], shards[sort]
             texts = [whole[a : b + window - 1] for a, b in zip(low[order].tolist(), high[order].tolist(), strict=True)]
             columns = [pa.array(keys[order].view(np.int64)), pa.array(texts, pa.binary()), pa.array(ids[rows[order]])]
             columns += [pa.array((low - offsets[rows])[order]), pa.array(shards)]
@@ -302,6 +307,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     rows = document_rows(docs)
     grams = (
         rows.mapInArrow(all_segments, "key long, content long, doc_id long, at int")
+        .where("key is not null")  # as the join below implies, and the other use must match
         .groupBy("key")
         .agg(
             # One struct keeps both uses below alike, so Spark shuffles the segments once for both.
@@ -326,16 +332,16 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .join(differing, ["key", "part"])
     )
     marked = marked.join(listed(differing, F.shiftleft("shards", 31) + F.col("at"), "open"), "doc_id", "left")
-    distinct = (
+    sharded = (
         marked.where("open is not null")
         .mapInArrow(open_segments, "key long, segment binary, doc_id long, start long, shards long")
-        .groupBy("key", "segment", "shards")
+        .withColumn("part", F.expr("pmod(xxhash64(segment), shards)"))
+        .repartition("key", "part")
+        .groupBy("key", "part", "segment", (F.col("shards") > 1).alias("spread"))
         .agg(F.min(F.struct("doc_id", "start")).alias("place"))
+        .select("key", "segment", "spread", "place.*")
+        .sortWithinPartitions("key")
     )
-    sharded = distinct.select(
-        "key", "segment", "place.*", (F.col("shards") > 1).alias("spread"), F.expr("pmod(xxhash64(segment), shards)").alias("part")
-    )
-    sharded = sharded.repartition("key", "part").sortWithinPartitions("key")
     first = (
         sharded.mapInArrow(first_in_shard, "doc_id long, start long, stop long, window long, settled boolean")
         .groupBy("window", F.when(F.col("settled"), F.struct("doc_id", "start")).alias("own"))
