@@ -108,7 +108,7 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         "document",
         F.size(words).cast("long").alias("n_words"),
         *[F.col(name).cast("long") for name in ("word_chars", "n_symbols", "n_lines", "n_dup_lines")],
-        _repeated_words(words).cast("long").alias("n_repeat_words"),
+        once(_repeated_words(words).cast("long")).alias("n_repeat_words"),
         F.size(F.filter(words, lambda word: F.lower(word).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
     )
     broken = [
