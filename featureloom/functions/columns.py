@@ -56,14 +56,17 @@ def decimal_mean_double(total: Column, n: Column, scale: int) -> Column:
 
     ``total`` is the exact decimal sum and ``n`` the count of non-NULL values.
     While the unscaled sum fits a double exactly, the quotient of the two exact
-    doubles is the correctly rounded mean (IEEE division rounds once). Beyond
-    that, decimal division keeps at least 26 significant digits before the
-    final conversion. A group with no values gives NULL.
+    doubles is the correctly rounded mean (IEEE division rounds once). Larger sums
+    are divided with remainder, and the remainder's share keeps 18 more decimals,
+    before the one conversion. A group with no values gives NULL.
     """
     factor = 10**scale
     unscaled = (total * F.lit(Decimal(factor))).cast("decimal(38,0)")
     exact = unscaled.cast("double") / (n * F.lit(factor)).cast("double")
-    wide = (total / n).cast("double")
+    divisor = (n * F.lit(factor)).cast("decimal(20,0)")
+    rest = unscaled % divisor
+    whole = ((unscaled - rest) / divisor).cast("decimal(20,0)")
+    wide = (whole + (rest.cast("decimal(20,0)") / divisor).cast("decimal(19,18)")).cast("double")
     return (
         F.when(n == 0, F.lit(None).cast("double"))
         .when(F.abs(unscaled) <= F.lit(_EXACT_DOUBLE_LIMIT), exact)

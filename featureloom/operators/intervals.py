@@ -48,8 +48,10 @@ def _as_datetime(v) -> dt.datetime:
 def candidate_hours(
     spark: SparkSession, start, end, models: Sequence[str], envs: Sequence[str]
 ) -> DataFrame:
-    """One row per (model, env, hour) with ``start <= hour`` and ``hour + 1h <= end``."""
+    """One row per (model, env, clock hour) with ``start <= hour`` and ``hour + 1h <= end``."""
     start_dt, end_dt = _as_datetime(start), _as_datetime(end)
+    hour = start_dt.replace(minute=0, second=0, microsecond=0)
+    start_dt = hour if hour == start_dt else hour + dt.timedelta(hours=1)
     n_hours = max(0, int((end_dt - start_dt).total_seconds() // 3600))
     base = ts_literal(start_dt)
     return (
@@ -67,8 +69,8 @@ def finished_hours(finished: DataFrame, start, end) -> DataFrame:
     """Distinct (model, env, hour) fully covered by a finished interval, within ``[start, end)``."""
     lo, hi = ts_literal(_as_datetime(start)), ts_literal(_as_datetime(end))
     done = finished.where(F.col("finished_at").isNotNull())
-    first = F.greatest(ceil_hour(F.col("interval_start")), lo)
-    last = F.least(floor_hour(F.col("interval_end")), hi) - _hour()
+    first = F.greatest(ceil_hour(F.col("interval_start")), ceil_hour(lo))
+    last = F.least(floor_hour(F.col("interval_end")), floor_hour(hi)) - _hour()
     return (
         done.select("model", "env", first.alias("_first"), last.alias("_last"))
         .where(F.col("_first") <= F.col("_last"))

@@ -50,17 +50,18 @@ def late_rows(drops: DataFrame, source: str, allowed_seconds: int = 86400) -> Da
     )
 
 
-def approx_keys_per_drop(drops: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per drop: exact rows and HyperLogLog++ estimates of distinct ``(ts, part)`` and ``part``.
+def approx_keys_per_drop(drops: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per drop: exact rows and HyperLogLog estimates of distinct ``(ts, part)`` and ``part``.
 
-    Sketches merge map-side, so the cost is one pass with a few kilobytes of
-    state per drop, whatever the drop's size.
+    A sketch holds ``2 ** lg_k`` registers at most and counts small drops nearly
+    exactly. Sketches merge map-side, so the cost is one pass with a few
+    kilobytes of state per drop, whatever the drop's size.
     """
     key = F.when(key_not_null("ts", "part"), F.xxhash64("ts", "part"))
     return drops.groupBy("drop_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(key, rsd).alias("approx_keys"),
-        F.approx_count_distinct("part", rsd).alias("approx_parts"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).alias("approx_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("part", lg_k)).alias("approx_parts"),
     )
 
 

@@ -122,8 +122,11 @@ def fanout_rows(
     becomes n full copies of the drop rows, so the key ends with m * n rows;
     a drop with a new key inserts its rows once. After drops holding a key
     with n1, ..., nj rows, the key therefore holds every row of the last drop
-    n1 * ... * n(j-1) times. NULL-key rows are always inserted once.
+    n1 * ... * n(j-1) times. NULL-key rows are always inserted once. A stream is
+    refused: a batch redone after a failure would multiply rows again.
     """
+    if drops.isStreaming:
+        raise ValueError("the multiplying merge cannot run on a stream")
     keyed = drops.where(key_not_null(*keys))
     per_drop = keyed.groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("_n"))
     last = F.struct(*order)

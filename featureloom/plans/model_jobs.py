@@ -31,16 +31,20 @@ SELECT part, ts, m * m AS cust_cost_spread
 FROM (
     SELECT part, ts,
            CASE
-               WHEN count(value) = 0 THEN NULL
-               WHEN abs(CAST(sum(value) * CAST(10 AS DECIMAL(2, 0)) AS DECIMAL(38, 0))) <= 9007199254740992
-                   THEN CAST(CAST(sum(value) * CAST(10 AS DECIMAL(2, 0)) AS DECIMAL(38, 0)) AS DOUBLE)
-                        / CAST(count(value) * 10 AS DOUBLE)
-               ELSE CAST(sum(value) / count(value) AS DOUBLE)
+               WHEN d = 0 THEN NULL
+               WHEN abs(u) <= 9007199254740992 THEN CAST(u AS DOUBLE) / CAST(d AS DOUBLE)
+               ELSE CAST(CAST((u - u % d) / d AS DECIMAL(20, 0))
+                         + CAST(CAST(u % d AS DECIMAL(20, 0)) / d AS DECIMAL(19, 18)) AS DOUBLE)
            END AS m
-    FROM silver_2
-    WHERE ts >= CAST(:start AS TIMESTAMP_NTZ) AND ts < CAST(:end AS TIMESTAMP_NTZ)
-    GROUP BY part, ts
-    HAVING part < :part_limit
+    FROM (
+        SELECT part, ts,
+               CAST(sum(value) * CAST(10 AS DECIMAL(2, 0)) AS DECIMAL(38, 0)) AS u,
+               CAST(count(value) * 10 AS DECIMAL(20, 0)) AS d
+        FROM silver_2
+        WHERE ts >= CAST(:start AS TIMESTAMP_NTZ) AND ts < CAST(:end AS TIMESTAMP_NTZ)
+        GROUP BY part, ts
+        HAVING part < :part_limit
+    )
 )
 """
 
