@@ -22,6 +22,7 @@ from featureloom.operators.quality import grain_violations, multiset_diff, negat
 from featureloom.plans.jobs_common import COST_DROPS, RETENTION_DROPS, drops_of, read_input
 from featureloom.plans.silver import silver_view
 from featureloom.schemas import GOLD_SCHEMA, TRAINING_SCHEMA
+from featureloom.session import work_dir
 
 RUN_START = "2024-11-02 00:00:00"
 RUN_END = "2024-11-30 23:59:59.999999"
@@ -69,6 +70,21 @@ def training_set(
     )
 
 
+def latest_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The serving table, as written: for each entity the newest known value of each feature and its time."""
+
+    def newest(rows: DataFrame, name: str, ts_name: str) -> DataFrame:
+        known = rows.where(F.col("part").isNotNull() & F.col(name).isNotNull())
+        return known.groupBy("part").agg(F.max_by(name, "ts").alias(name), F.max("ts").alias(ts_name))
+
+    retention = newest(feature_retention(spark, source_dir), "mean_cust_retention", "retention_ts")
+    spread = newest(feature_cost_spread(spark, source_dir), "cust_cost_spread", "spread_ts")
+    target = work_dir(spark, "serving")
+    rows = retention.join(spread, "part", "full")
+    rows.write.parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 def grouped_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean value per ``(part, ts)`` over all raw retention drop rows, no upsert applied."""
     return feat.grouped_mean(drops_of(spark, source_dir, RETENTION_DROPS))

@@ -160,3 +160,17 @@ SELECT CASE WHEN d > 0 THEN 'actual_only' ELSE 'expected_only' END AS side,
 FROM d WHERE d <> 0
 """
 )
+
+LATEST_FEATURES_SQL = f"""
+WITH r AS ({FEATURE_RETENTION_SQL}), s AS ({FEATURE_COST_SPREAD_SQL}),
+newest_r AS (
+    SELECT part, arg_max(mean_cust_retention, ts) AS mean_cust_retention, max(ts) AS retention_ts
+    FROM r WHERE part IS NOT NULL AND mean_cust_retention IS NOT NULL GROUP BY part
+),
+newest_s AS (
+    SELECT part, arg_max(cust_cost_spread, ts) AS cust_cost_spread, max(ts) AS spread_ts
+    FROM s WHERE part IS NOT NULL AND cust_cost_spread IS NOT NULL GROUP BY part
+)
+SELECT part, mean_cust_retention, retention_ts, cust_cost_spread, spread_ts
+FROM newest_r FULL JOIN newest_s USING (part)
+"""

@@ -7,7 +7,7 @@ compose the operators; each step writes only the dates it changes.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +20,24 @@ from featureloom.plans.store import (
     MODEL_SCHEMAS,
     PRODUCTION,
     FeatureStore,
+    ModelWrite,
     audit_negative_parts,
     dates_overlapping,
     replace_rows_by_key,
 )
-from featureloom.schemas import GOLD_SCHEMA, OBSERVATION_SCHEMA
-from featureloom.sources.tables import path_exists, read_table, replace_dates, with_date
+from featureloom.schemas import OBSERVATION_SCHEMA
+from featureloom.sources.tables import (
+    PARTITION_COL,
+    beside,
+    distinct_dates,
+    file_dates,
+    path_exists,
+    read_table,
+    remove_own_folder,
+    replace_dates,
+    stored_schema,
+    with_date,
+)
 
 SILVER_1 = "silver_1"
 SILVER_2 = "silver_2"
@@ -74,24 +86,41 @@ def read_silver(
     spark: SparkSession, store: FeatureStore, env: str, table: str, dates: Sequence[dt.date] | None = None
 ) -> DataFrame:
     """A stored silver table; with ``dates``, only those date partitions are listed and read."""
+    if not path_exists(spark, store.silver_path(env, table)):
+        return spark.createDataFrame([], OBSERVATION_SCHEMA)
     return read_table(spark, store.silver_path(env, table), OBSERVATION_SCHEMA, dates)
 
 
-def build_feature_window(
-    spark: SparkSession, store: FeatureStore, env: str, model: str, lo, hi, audit: bool = True
-) -> list:
-    """Computes one feature over ``[lo, hi)`` from its stored silver and replaces that window."""
+def feature_rows(spark: SparkSession, store: FeatureStore, env: str, model: str, lo, hi) -> DataFrame:
+    """One feature over ``[lo, hi)`` from its stored silver."""
     # The window's dates prune the silver scan to their partitions; the time
     # filter then trims the first and last date.
     dates = dates_overlapping(lo, hi)
     if model == RETENTION:
-        rows = feat.retention_feature(read_silver(spark, store, env, SILVER_1, dates), lo, hi)
-    elif model == SPREAD:
-        rows = feat.cost_spread_feature(read_silver(spark, store, env, SILVER_2, dates), lo, hi)
-    else:
-        raise KeyError(model)
+        return feat.retention_feature(read_silver(spark, store, env, SILVER_1, dates), lo, hi)
+    if model == SPREAD:
+        return feat.cost_spread_feature(read_silver(spark, store, env, SILVER_2, dates), lo, hi)
+    raise KeyError(model)
+
+
+def build_feature_window(
+    spark: SparkSession, store: FeatureStore, env: str, model: str, lo, hi, audit: bool = True
+) -> list:
+    """Computes one feature over ``[lo, hi)`` from its stored silver and replaces that window."""
     check = audit_negative_parts(model, model) if audit else None
-    return store.write_window(spark, env, model, rows, lo, hi, check)
+    return store.write_window(spark, env, model, feature_rows(spark, store, env, model, lo, hi), lo, hi, check)
+
+
+def build_both_features(spark: SparkSession, store: FeatureStore, env: str, lo, hi) -> None:
+    """Replaces the window of both features once the new rows of both have passed their audits."""
+    store.write_together(
+        spark,
+        env,
+        [
+            ModelWrite(m, feature_rows(spark, store, env, m, lo, hi), [(lo, hi)], audit_negative_parts(m, m))
+            for m in (RETENTION, SPREAD)
+        ],
+    )
 
 
 def build_training_window(
@@ -137,8 +166,7 @@ def build_features(
     """
     lo, hi = day_bounds(start_date, end_date)
     ingest(spark, store, env, drops_1, drops_2)
-    build_feature_window(spark, store, env, RETENTION, lo, hi)
-    build_feature_window(spark, store, env, SPREAD, lo, hi)
+    build_both_features(spark, store, env, lo, hi)
     result = build_training_window(spark, store, env, lo, hi, multiplier, min_cost, max_retention)
     store.record_finished(spark, env, [RETENTION, SPREAD, TRAIN], daily_intervals(lo, hi))
     return result
@@ -165,31 +193,19 @@ def environment_build(
     """Builds the training table into ``env``'s own namespace for that environment's window."""
     lo, hi = environment_window(env, as_of)
     ingest(spark, store, env, drops_1, drops_2)
-    build_feature_window(spark, store, env, RETENTION, lo, hi)
-    build_feature_window(spark, store, env, SPREAD, lo, hi)
+    build_both_features(spark, store, env, lo, hi)
     result = build_training_window(spark, store, env, lo, hi, multiplier, min_cost, max_retention)
     store.record_finished(spark, env, [RETENTION, SPREAD, TRAIN], [(lo, hi)])
     return result
 
 
-def silver_time_bounds(silver_rows: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
-    """``[first day 00:00, day after the last)`` of non-NULL ``ts`` (one small aggregate)."""
-    lo, hi = silver_rows.agg(F.min("ts"), F.max("ts")).first()
-    if lo is None:
-        return None
-    return dt.datetime(lo.year, lo.month, lo.day), dt.datetime(hi.year, hi.month, hi.day) + dt.timedelta(days=1)
-
-
-def build_feature_all_time(spark: SparkSession, store: FeatureStore, env: str, model: str, audit: bool = False) -> list:
-    """Writes a feature over every date its silver holds."""
+def build_feature_all_time(spark: SparkSession, store: FeatureStore, env: str, model: str, audit: bool = False) -> None:
+    """Writes a feature over every date its silver holds, taken from the silver table's file listing."""
     table = SILVER_1 if model == RETENTION else SILVER_2
-    bounds = silver_time_bounds(read_silver(spark, store, env, table))
-    if bounds is None:
-        return []
-    return build_feature_window(spark, store, env, model, bounds[0], bounds[1], audit)
+    restate_dates(spark, store, env, model, file_dates(read_silver(spark, store, env, table)), audit)
 
 
-def restate_dates(spark: SparkSession, store: FeatureStore, env: str, model: str, dates: Sequence, audit: bool = False) -> None:
+def restate_dates(spark: SparkSession, store: FeatureStore, env: str, model: str, dates: Iterable, audit: bool = False) -> None:
     """Rebuilds whole dates of a feature from its silver (e.g. the dates an ingest touched)."""
     days = sorted(d for d in dates if d is not None)
     if not days:
@@ -211,7 +227,7 @@ def backfill(
     end="2024-12-01",
     batch_hours: int = iv.BATCH_HOURS,
 ) -> int:
-    """Builds a feature over its missing hours, one batch of adjacent hours at a time, in order.
+    """Builds a feature or the training table over its missing hours, one batch of adjacent hours at a time, in order.
 
     Each batch is written, then recorded as finished. The missing hours are
     recomputed from the record when the function starts, so a restart after
@@ -221,17 +237,52 @@ def backfill(
     missing = iv.missing_hours(spark, store.finished(spark, env), start, end, [model], [env])
     plan = iv.batches(missing, batch_hours).orderBy("batch_no").select("batch_start", "batch_end").collect()
     for b in plan:
-        build_feature_window(spark, store, env, model, b.batch_start, b.batch_end)
+        if model == TRAIN:
+            build_training_window(spark, store, env, b.batch_start, b.batch_end)
+        else:
+            build_feature_window(spark, store, env, model, b.batch_start, b.batch_end)
         store.record_finished(spark, env, model, [(b.batch_start, b.batch_end)])
     return len(plan)
 
 
-def gold_schema_of(rows: DataFrame) -> T.StructType:
-    """The first published schema whose columns ``rows`` has: training rows with features, then each model."""
-    for schema in (GOLD_SCHEMA, *MODEL_SCHEMAS.values()):
-        if set(schema.fieldNames()) <= set(rows.columns):
-            return schema
-    raise ValueError(f"no published schema matches columns {rows.columns}")
+def run_models(
+    spark: SparkSession, store: FeatureStore, env: str, start, end, restate: bool = False
+) -> dict[str, list[tuple[dt.datetime, dt.datetime]]]:
+    """Builds the unfinished hours of ``[start, end)`` of both features and the training table from stored silver.
+
+    Both features are audited before either is replaced, in the runs of
+    adjacent hours that each lacks. The training table follows in batches of
+    at most a day, each recorded once it is written, so a run that stops goes
+    on with the first batch not recorded. ``restate`` builds finished hours
+    too. Returns the windows built for each model.
+    """
+    models = [RETENTION, SPREAD, TRAIN]
+    if restate:
+        hours = iv.candidate_hours(spark, start, end, models, [env])
+    else:
+        hours = iv.missing_hours(spark, store.finished(spark, env), start, end, models, [env])
+    # A few small rows: the batches that the hours between two dates make.
+    plan = iv.batches(hours).orderBy("model", "batch_no").select("model", "batch_start", "batch_end").collect()
+    built = {m: [(b.batch_start, b.batch_end) for b in plan if b.model == m] for m in models}
+    writes = [
+        ModelWrite(
+            m, feature_rows(spark, store, env, m, built[m][0][0], built[m][-1][1]), built[m], audit_negative_parts(m, m)
+        )
+        for m in (RETENTION, SPREAD)
+        if built[m]
+    ]
+    store.write_together(spark, env, writes)
+    for m in (RETENTION, SPREAD):
+        if built[m]:
+            store.record_finished(spark, env, m, built[m])
+    for lo, hi in built[TRAIN]:
+        # A feature's hour may have been finished elsewhere, so the features come from silver, not from their tables.
+        rows = feat.training_rows(
+            feature_rows(spark, store, env, RETENTION, lo, hi), feature_rows(spark, store, env, SPREAD, lo, hi), lo, hi - ONE_MICRO
+        )
+        store.write_window(spark, env, TRAIN, rows, lo, hi)
+        store.record_finished(spark, env, TRAIN, [(lo, hi)])
+    return built
 
 
 def publish_gold(
@@ -246,25 +297,32 @@ def publish_gold(
 
     All gold rows of a published key (repeated ones too) are replaced by the
     source rows; other keys stay as they are; new keys are inserted. The
-    gold table is created when absent, with ``schema`` (by default the first
-    published schema whose columns ``rows`` has). Returns whether anything
-    was written.
+    gold table is created when absent. Columns are those of ``schema``, by
+    default the stored gold table's or, for a new one, all columns of
+    ``rows``. The source is computed once. Returns whether anything was
+    written.
     """
     if env != PRODUCTION:
         return False
-    if rows.isEmpty():
-        return False
-    schema = schema or gold_schema_of(rows)
+    exists = path_exists(spark, gold_path)
+    if schema is None:
+        known = spark.read.parquet(gold_path).schema if exists else rows.schema
+        schema = T.StructType([f for f in known.fields if f.name != PARTITION_COL])
     source = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    incoming = with_date(source)
-    dates = [r[0] for r in incoming.select("ds").distinct().collect()]
-    if path_exists(spark, gold_path):
-        stored = read_table(spark, gold_path, schema, dates, keep_date=True)
-        merged = replace_rows_by_key(stored, incoming, list(keys))
-    else:
+    folder = beside(gold_path, "incoming")
+    with_date(source).write.parquet(folder)
+    try:
+        incoming = spark.read.schema(stored_schema(schema)).parquet(folder)
+        dates = distinct_dates(incoming)
+        if not dates:
+            return False
         merged = incoming
-    replace_dates(spark, gold_path, schema, merged, dates)
-    return True
+        if exists:
+            merged = replace_rows_by_key(read_table(spark, gold_path, schema, dates, keep_date=True), incoming, list(keys))
+        replace_dates(spark, gold_path, schema, merged, dates)
+        return True
+    finally:
+        remove_own_folder(spark, folder)
 
 
 def publish_hook(store: FeatureStore, env: str):

@@ -8,16 +8,19 @@ returns the table that step leaves behind.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureloom.functions import ts_literal
+from featureloom.functions import ts_in_range, ts_literal
 from featureloom.operators import features as feat
 from featureloom.plans import pipeline as pl
 from featureloom.plans import silver
 from featureloom.plans.feature_jobs import RUN_END, RUN_START, training_set
-from featureloom.plans.jobs_common import COST_DROPS, RETENTION_DROPS, drops_of, read_input
+from featureloom.plans.interval_jobs import run_bounds
+from featureloom.plans.jobs_common import COST_DROPS, PROJECT_END, PROJECT_START, RETENTION_DROPS, drops_of, read_input
 from featureloom.plans.store import FeatureStore
 from featureloom.schemas import FINISHED_INTERVALS_SCHEMA, GOLD_SCHEMA, RETENTION_SCHEMA
 from featureloom.session import work_dir
@@ -115,6 +118,36 @@ def backfill_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read_model(spark, env, pl.RETENTION)
 
 
+def run_models(
+    spark: SparkSession, source_dir: str, env: str = "dev", start_date=None, end_date=None, restate: bool = False
+) -> DataFrame:
+    """The rows a run builds: every unfinished hour of both features and the training table between two dates."""
+    store = _new_store(spark)
+    read_input(spark, source_dir, "finished_intervals", FINISHED_INTERVALS_SCHEMA).write.parquet(store.intervals_path(env))
+    pl.ingest(spark, store, env, *_drops(spark, source_dir))
+    lo, hi = run_bounds(start_date, end_date)
+    lo = max(lo, dt.datetime.fromisoformat(PROJECT_START))
+    if not restate:
+        hi = min(hi, dt.datetime.fromisoformat(PROJECT_END))
+    built = pl.run_models(spark, store, env, lo, hi, restate)
+    parts = []
+    for model in (pl.RETENTION, pl.SPREAD, pl.TRAIN):
+        inside = reduce(or_, (ts_in_range("ts", *window) for window in built[model]), F.lit(False))
+        value, label = (F.lit(None), F.col("prediction")) if model == pl.TRAIN else (F.col(model), F.lit(None))
+        parts.append(
+            store.read_model(spark, env, model)
+            .where(inside)
+            .select(
+                F.lit(model).alias("model"),
+                F.col("part").cast("bigint").alias("part"),
+                "ts",
+                value.cast("double").alias("value"),
+                label.cast("boolean").alias("prediction"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def publish_gold(
     spark: SparkSession, source_dir: str, env: str = "prod", start: str = RUN_START, end: str = RUN_END
 ) -> DataFrame:

@@ -11,6 +11,7 @@ landing order.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +29,22 @@ from featureloom.schemas import OBSERVATION_SCHEMA
 from featureloom.sources.tables import (
     PARTITION_COL,
     check_schema,
+    child_folders,
     create_table,
     distinct_dates,
+    move_own_folder,
     path_exists,
     read_table,
+    remove_own_folder,
     replace_dates,
+    stage_dates,
+    staged_dates,
+    swap_dates,
     with_date,
 )
 
 OBS_COLS = OBSERVATION_SCHEMA.fieldNames()
+APPLIED_SCHEMA = "drop_id bigint, landed_at timestamp_ntz, ingest string"
 
 
 def _validated(drops: DataFrame) -> DataFrame:
@@ -44,6 +52,31 @@ def _validated(drops: DataFrame) -> DataFrame:
     return drops
 
 
+def _apply_pending(spark: SparkSession, table_path: str, applied_log: str, folder: str) -> None:
+    """Puts a staged ingest into the table, then records its drops; may be repeated after a stop at any point."""
+    rows = f"{folder}/rows"
+    if path_exists(spark, table_path) and path_exists(spark, rows):
+        swap_dates(spark, table_path, OBSERVATION_SCHEMA, rows, staged_dates(spark, rows))
+    elif path_exists(spark, rows):
+        move_own_folder(spark, rows, table_path)
+    spark.read.schema(APPLIED_SCHEMA).parquet(f"{folder}/drops").coalesce(1).write.mode("append").parquet(applied_log)
+
+
+def _finish_interrupted(spark: SparkSession, table_path: str, applied_log: str) -> None:
+    """Completes an ingest that was fully staged but stopped before its drops were recorded."""
+    folders = [f for f in child_folders(spark, f"{applied_log}_pending") if path_exists(spark, f"{f}/drops/_SUCCESS")]
+    if not folders:
+        return
+    recorded = set()
+    if path_exists(spark, applied_log):
+        names = [f.rsplit("/", 1)[-1] for f in folders]
+        log = spark.read.schema(APPLIED_SCHEMA).parquet(applied_log)
+        recorded = {r.ingest for r in log.where(F.col("ingest").isin(names)).select("ingest").distinct().collect()}
+    for folder in folders:
+        if folder.rsplit("/", 1)[-1] not in recorded:
+            _apply_pending(spark, table_path, applied_log, folder)
+
+
 def ingest_drops(
     spark: SparkSession,
     drops: DataFrame,
@@ -58,13 +91,17 @@ def ingest_drops(
     replaced by the rows of the batch's last drop holding it; NULL-key rows
     are added. A missing table is created. An empty batch changes nothing.
 
-    With ``applied_log``, drops already recorded there are skipped and the
-    applied drops are recorded after the write, so ingesting the same drops
-    again changes nothing (NULL-key rows would otherwise be added twice).
+    With ``applied_log``, drops already recorded there are skipped, so
+    ingesting the same drops again changes nothing (NULL-key rows would
+    otherwise be added twice). The new rows and the drops they come from are
+    staged together first: a run that stops between the write and the record
+    is completed by the next one before it looks for new drops.
     """
     _validated(drops)
+    if applied_log is not None:
+        _finish_interrupted(spark, table_path, applied_log)
     if applied_log is not None and path_exists(spark, applied_log):
-        done = spark.read.schema("drop_id bigint, landed_at timestamp_ntz").parquet(applied_log)
+        done = spark.read.schema(APPLIED_SCHEMA).parquet(applied_log)
         drops = drops.join(done.select("drop_id"), "drop_id", "left_anti")
     batch = with_date(drops)
     dates = distinct_dates(batch)
@@ -75,9 +112,16 @@ def ingest_drops(
     else:
         stored = read_table(spark, table_path, OBSERVATION_SCHEMA, dates, keep_date=True)
         new_rows = upsert_rows(stored, batch, keys, order, [*OBS_COLS, PARTITION_COL])
-    replace_dates(spark, table_path, OBSERVATION_SCHEMA, new_rows.select(*OBS_COLS, PARTITION_COL), dates)
-    if applied_log is not None:
-        drops.select("drop_id", "landed_at").distinct().coalesce(1).write.mode("append").parquet(applied_log)
+    if applied_log is None:
+        replace_dates(spark, table_path, OBSERVATION_SCHEMA, new_rows.select(*OBS_COLS, PARTITION_COL), dates)
+        return dates
+    name = uuid.uuid4().hex
+    folder = f"{applied_log}_pending/{name}"
+    stage_dates(spark, OBSERVATION_SCHEMA, new_rows, dates, f"{folder}/rows")
+    applied = drops.select("drop_id", "landed_at").distinct().withColumn("ingest", F.lit(name))
+    applied.write.parquet(f"{folder}/drops")
+    _apply_pending(spark, table_path, applied_log, folder)
+    remove_own_folder(spark, folder)
     return dates
 
 
@@ -93,6 +137,9 @@ def first_load(
 
 
 def read_silver(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored rows; none when no drop has created the table yet."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], OBSERVATION_SCHEMA)
     return read_table(spark, table_path, OBSERVATION_SCHEMA)
 
 

@@ -19,6 +19,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from pyspark.sql import types as T
 from featureloom.functions import ts_in_range
 from featureloom.operators.quality import AuditFailed, negative_part_rows
 from featureloom.schemas import COST_SPREAD_SCHEMA, FINISHED_INTERVALS_SCHEMA, RETENTION_SCHEMA, TRAINING_SCHEMA
-from featureloom.sources.tables import PARTITION_COL, path_exists, read_table, replace_dates, with_date
+from featureloom.sources.tables import PARTITION_COL, path_exists, prepare_dates, read_table, replace_dates, with_date
 
 ENVIRONMENTS = ("dev", "staging", "prod")
 PRODUCTION = "prod"
@@ -68,6 +70,17 @@ def audit_negative_parts(model: str, value_col: str) -> Callable[[DataFrame], No
     return check
 
 
+@dataclass(frozen=True)
+class ModelWrite:
+    """New rows of a model for some half-open windows, and the audit they must pass."""
+
+    model: str
+    rows: DataFrame
+    windows: list[tuple]
+    audit: Callable[[DataFrame], None] | None = None
+    schema: T.StructType | None = None
+
+
 @dataclass(frozen=True)
 class FeatureStore:
     """Paths of one store; every method takes the Spark session explicitly."""
@@ -125,22 +138,32 @@ class FeatureStore:
         removed. ``audit`` runs on the staged window rows; when it raises,
         the table is unchanged.
         """
-        schema = schema or MODEL_SCHEMAS[model]
-        path = self.model_path(env, model)
-        dates = dates_overlapping(start, end)
-        if not dates:
-            return []
-        fresh = rows.where(ts_in_range("ts", start, end)).select(*schema.fieldNames())
-        if path_exists(spark, path):
-            kept = read_table(spark, path, schema, dates).where(~ts_in_range("ts", start, end))
-            fresh = fresh.unionByName(kept)
-
-        def check(staged: DataFrame) -> None:
-            if audit is not None:
-                audit(staged.where(ts_in_range("ts", start, end)))
-
-        replace_dates(spark, path, schema, with_date(fresh), dates, check)
-        return dates
+        self.write_together(spark, env, [ModelWrite(model, rows, [(start, end)], audit, schema)])
+        return dates_overlapping(start, end)
+
+    def write_together(self, spark: SparkSession, env: str, writes: list[ModelWrite]) -> None:
+        """Replaces the windows of several models, but only after the new rows of all of them passed their audits."""
+        staged = []
+        try:
+            for write in writes:
+                dates = sorted({d for window in write.windows for d in dates_overlapping(*window)})
+                if not dates:
+                    continue
+                schema = write.schema or MODEL_SCHEMAS[write.model]
+                path = self.model_path(env, write.model)
+                inside = reduce(or_, (ts_in_range("ts", *window) for window in write.windows))
+                fresh = write.rows.where(inside).select(*schema.fieldNames())
+                if path_exists(spark, path):
+                    fresh = fresh.unionByName(read_table(spark, path, schema, dates).where(~inside))
+                staged.append((prepare_dates(spark, path, schema, with_date(fresh), dates), write.audit, inside))
+            for new, audit, inside in staged:
+                if audit is not None:
+                    audit(new.rows(spark).where(inside))
+            for new, _, _ in staged:
+                new.apply(spark)
+        finally:
+            for new, _, _ in staged:
+                new.discard(spark)
 
     def write_keys(
         self,
@@ -199,6 +222,7 @@ def replace_rows_by_key(stored: DataFrame, incoming: DataFrame, keys: list[str])
 __all__ = [
     "FeatureStore",
     "MODEL_SCHEMAS",
+    "ModelWrite",
     "PARTITION_COL",
     "PRODUCTION",
     "audit_negative_parts",

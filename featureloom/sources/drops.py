@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import dataclass
 
 import pandas as pd
@@ -13,6 +14,8 @@ from pyspark.sql import types as T
 from featureloom.schemas import DROP_SCHEMA
 from featureloom.sources.tables import _fs_path, clustered
 
+log = logging.getLogger(__name__)
+
 DROP_FOLDER_COL = "drop"
 """Partition column of the landing area: one ``drop=<drop_id>`` folder per drop."""
 
@@ -59,7 +62,8 @@ def _arrow_matches(field, spark_type: T.DataType) -> bool:
     return False
 
 
-def _footer_problems(paths: pd.Series, schema_json: str) -> pd.Series:
+def _footer_problems(paths: pd.Series, schema_json: str) -> pd.DataFrame:
+    """For each file, what differs from the schema (``None``: nothing) and its number of rows."""
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
@@ -69,9 +73,10 @@ def _footer_problems(paths: pd.Series, schema_json: str) -> pd.Series:
         try:
             fs, local = pafs.FileSystem.from_uri(p)
             with fs.open_input_file(local) as fh:
-                found = pq.read_schema(fh)
+                footer = pq.ParquetFile(fh)
+                found, n_rows = footer.schema_arrow, footer.metadata.num_rows
         except Exception as exc:  # unreadable footer: the file is rejected
-            out.append(f"unreadable: {exc}")
+            out.append((f"unreadable: {exc}", 0))
             continue
         names = found.names
         problems = []
@@ -80,8 +85,8 @@ def _footer_problems(paths: pd.Series, schema_json: str) -> pd.Series:
                 problems.append(f"missing {f.name}")
             elif not _arrow_matches(found.field(f.name), f.dataType):
                 problems.append(f"{f.name} is {found.field(f.name).type}")
-        out.append("; ".join(problems) if problems else None)
-    return pd.Series(out)
+        out.append(("; ".join(problems) if problems else None, n_rows))
+    return pd.DataFrame(out, columns=["problem", "n_rows"])
 
 
 @dataclass
@@ -98,14 +103,16 @@ def scan_validated(spark: SparkSession, path: str, schema: T.StructType = DROP_S
 
     Footers are checked by a Pandas UDF on the executors, one row per file,
     so a folder of many thousands of files is checked in parallel. The
-    accepted files are then read with the declared schema.
+    accepted files are then read with the declared schema. The footers also
+    give the row count; it and each rejected file are logged.
     """
     files = list_parquet_files(spark, path)
     listing = spark.createDataFrame([(f,) for f in files], "path string")
-    check = F.pandas_udf(lambda s: _footer_problems(s, schema.json()), "string")
+    check = F.pandas_udf(lambda s: _footer_problems(s, schema.json()), "problem string, n_rows long")
     verdicts = (
         listing.repartition(max(1, min(len(files), 256)))
-        .select("path", check("path").alias("problem"))
+        .select("path", check("path").alias("footer"))
+        .select("path", "footer.*")
         .collect()
     )
     accepted = [r.path for r in verdicts if r.problem is None]
@@ -116,7 +123,12 @@ def scan_validated(spark: SparkSession, path: str, schema: T.StructType = DROP_S
         rows = spark.read.schema(schema).parquet(*accepted).select(*schema.fieldNames())
     else:
         rows = spark.createDataFrame([], schema)
-    return DropScan(rows=rows, row_count=rows.count(), rejected=rejected)
+    row_count = sum(r.n_rows for r in verdicts if r.problem is None)
+    log.info("%s: %d rows in %d files", path, row_count, len(accepted))
+    for r in verdicts:
+        if r.problem is not None:
+            log.warning("rejected %s: %s", r.path, r.problem)
+    return DropScan(rows=rows, row_count=row_count, rejected=rejected)
 
 
 def export_drops(drops: DataFrame, landing_dir: str) -> None:

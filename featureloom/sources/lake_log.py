@@ -23,12 +23,14 @@ reach the driver are the tables' schema strings.
 from __future__ import annotations
 
 import json
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featureloom.operators.quality import multiset_diff
+from featureloom.sources.tables import _fs_path
 
 SUPPORTED_READER_FEATURES = ("timestampNtz",)
 
@@ -172,7 +174,7 @@ def integrity(actions: DataFrame) -> DataFrame:
     per_table = actions.groupBy("table_path").agg(
         F.max("version").alias("latest_version"),
         F.collect_set("version").alias("_versions"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce(F.col("a.protocol.readerFeatures"), F.array().cast("array<string>")))))).alias("reader_features"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("a.protocol.readerFeatures")))).alias("reader_features"),
         F.max(F.when((F.col("version") == 0) & F.col("a.protocol").isNotNull(), True)).alias("_v0_protocol"),
         F.max(F.when((F.col("version") == 0) & F.col("a.metaData").isNotNull(), True)).alias("_v0_meta"),
         F.max(F.when(F.col("a.add.deletionVector").isNotNull(), True)).alias("_dv"),
@@ -255,17 +257,14 @@ def file_stats(actions: DataFrame) -> DataFrame:
 
 
 def logged_schema(actions: DataFrame) -> T.StructType:
-    """The data schema of the tables, from their ``metaData.schemaString`` (one small string each).
+    """The current data schema of the readable tables, from their last ``metaData.schemaString``.
 
     Tables stacked in one frame must share a schema; differing schemas raise.
     """
-    found = [
-        r[0]
-        for r in actions.where(F.col("a.metaData.schemaString").isNotNull())
-        .select("a.metaData.schemaString")
-        .distinct()
-        .collect()
-    ]
+    last = actions.where(F.col("a.metaData.schemaString").isNotNull()).groupBy("table_path").agg(
+        F.max_by("a.metaData.schemaString", F.struct("version", "line_no")).alias("schema")
+    )
+    found = [r[0] for r in last.join(readable_tables(actions), "table_path", "left_semi").select("schema").distinct().collect()]
     schemas = {json.dumps(json.loads(x), sort_keys=True) for x in found}
     if len(schemas) != 1:
         raise ValueError(f"expected one logged schema, found {len(schemas)}")
@@ -279,8 +278,12 @@ def snapshot(actions: DataFrame, data_files: DataFrame, version: int | None = No
     order and types; partition columns take the file's logged partition
     value. Rows of removed files are never read.
     """
-    schema = logged_schema(actions)
-    files = live_files(actions, version).select("table_path", F.col("path").alias("file_path"), F.col("part").alias("_part"))
+    return rows_of_files(live_files(actions, version), data_files, logged_schema(actions))
+
+
+def rows_of_files(files: DataFrame, data_files: DataFrame, schema: T.StructType) -> DataFrame:
+    """``table_path`` and the logged columns of the rows stored in ``files``."""
+    files = files.select("table_path", F.col("path").alias("file_path"), F.col("part").alias("_part"))
     rows = data_files.join(files, ["table_path", "file_path"], "inner")
     cols = []
     for f in schema.fields:
@@ -290,10 +293,15 @@ def snapshot(actions: DataFrame, data_files: DataFrame, version: int | None = No
 
 
 def version_diff(actions: DataFrame, data_files: DataFrame, a: int, b: int) -> DataFrame:
-    """Rows added and removed between snapshots ``a`` and ``b`` of each table (multiset difference)."""
-    tables = readable_tables(actions, b).select("table_path")
-    before = snapshot(actions, data_files, a).join(tables, "table_path", "left_semi")
-    after = snapshot(actions, data_files, b).join(tables, "table_path", "left_semi")
+    """Rows added and removed between snapshots ``a`` and ``b`` of each table (multiset difference).
+
+    A file live at both versions adds the same rows to both sides, so only files live at one of them are read.
+    """
+    schema, file = logged_schema(actions), ["table_path", "path"]
+    old = live_files(actions, a).join(readable_tables(actions, b), "table_path", "left_semi")
+    new = live_files(actions, b)
+    before = rows_of_files(old.join(new, file, "left_anti"), data_files, schema)
+    after = rows_of_files(new.join(old, file, "left_anti"), data_files, schema)
     diff = multiset_diff(after, before, "added", "removed", "change")
     return diff.select("table_path", "change", *[c for c in after.columns if c != "table_path"], "n")
 
@@ -344,3 +352,54 @@ def stats_check(actions: DataFrame, data_files: DataFrame) -> DataFrame:
     return j.select(
         logged.table_path, "version", "path", F.col("num_records").alias("stats_rows"), file_rows.alias("file_rows"), ok.alias("ok")
     )
+
+
+class UnreadableTable(ValueError):
+    """A lake table whose log is incomplete or asks for features that are not supported."""
+
+
+def read_lake_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The rows of the lake table in folder ``path``, as of ``version`` (default: the latest).
+
+    Schema, partition columns, live files and partition values come from the
+    JSON commits in ``_delta_log``; data files removed by then are not read. A
+    log that misses commits (also old ones replaced by a checkpoint file), a
+    version that does not exist or an unsupported feature raises
+    :class:`UnreadableTable`.
+    """
+    root = path.rstrip("/")
+    lines = spark.read.text(f"{root}/_delta_log/*.json").select(
+        F.lit(root).alias("table_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("action"),
+    )
+    actions = parse_log(lines)
+    if readable_tables(actions, version).isEmpty():
+        raise UnreadableTable(f"cannot read {root} from its log")
+    if version is not None:
+        actions = actions.where(F.col("version") <= version)
+    place = F.struct("version", "line_no")
+    meta = actions.where(F.col("a.metaData").isNotNull()).agg(F.max_by("a.metaData", place).alias("m")).first().m
+    schema = T.StructType.fromJson(json.loads(meta.schemaString))
+    keys = list(meta.partitionColumns or [])
+    file = F.coalesce("a.add.path", "a.remove.path")
+    last = actions.where(file.isNotNull()).groupBy(file.alias("file")).agg(F.max_by("a.add", place).alias("add"))
+    # Spark lists the files of any scan on the driver; this is the same list.
+    live = last.where("add IS NOT NULL").select("file", "add.partitionValues").collect()
+    if not live:
+        return spark.createDataFrame([], schema)
+    fs, _ = _fs_path(spark, root)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = [(fs.makeQualified(new_path(f"{root}/{unquote(r.file)}")), r.partitionValues) for r in live]
+    stored = T.StructType([f for f in schema.fields if f.name not in keys])
+    rows = spark.read.schema(stored).parquet(*[p.toString() for p, _ in files])
+    if not keys:
+        return rows
+    values = spark.createDataFrame([(p.toUri().getRawPath(), v) for p, v in files], "_file string, _values map<string,string>")
+    # Spark and Hadoop write the scheme of one and the same file differently, so only the path counts.
+    place_in_store = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
+    rows = rows.withColumn("_file", place_in_store).join(values, "_file")
+    return rows.select(
+        *[F.col("_values")[f.name].cast(f.dataType).alias(f.name) if f.name in keys else F.col(f.name) for f in schema.fields]
+    )

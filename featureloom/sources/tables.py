@@ -5,7 +5,7 @@ Every table the pipeline owns is a Parquet folder partitioned by
 A change to some days rewrites only those days' folders:
 
 1. the full new contents of the affected dates (surviving old rows plus new
-   rows) are written to a new staging folder below the checkpoint root;
+   rows) are written to a new staging folder beside the table;
 2. optional checks (audits) run on the staged rows; a failure stops here and
    leaves the table as it was;
 3. the staged rows replace the affected dates by a dynamic partition
@@ -22,13 +22,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featureloom.session import work_dir
-
 PARTITION_COL = "ds"
 
 
@@ -47,6 +46,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below ``path``; none when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Deletes a staging folder that this process created in the same run."""
     fs, p = _fs_path(spark, path)
@@ -231,11 +236,49 @@ def swap_dates(spark: SparkSession, path: str, schema: T.StructType, staging: st
         return
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COL).parquet(path)
     kept = file_dates(staged)
-    emptied = [d for d in dates if d is not None and d not in kept]
+    stored_names = {folder.rsplit("/", 1)[-1] for folder in child_folders(spark, path)}
+    emptied = [d for d in dates if d is not None and d not in kept and f"{PARTITION_COL}={d}" in stored_names]
     if emptied:
         _clear_dates(spark, path, schema, emptied)
 
 
+@dataclass(frozen=True)
+class StagedDates:
+    """The complete new contents of some dates of a table, written beside it and not yet part of it."""
+
+    path: str
+    schema: T.StructType
+    folder: str
+    dates: tuple[dt.date | None, ...]
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(stored_schema(self.schema)).parquet(self.folder).select(*self.schema.fieldNames())
+
+    def apply(self, spark: SparkSession) -> None:
+        """Puts the staged rows in the table's place for their dates; a missing table is created by a rename."""
+        if path_exists(spark, self.path):
+            swap_dates(spark, self.path, self.schema, self.folder, self.dates)
+        else:
+            move_own_folder(spark, self.folder, self.path)
+
+    def discard(self, spark: SparkSession) -> None:
+        remove_own_folder(spark, self.folder)
+
+
+def beside(path: str, purpose: str) -> str:
+    """A new folder name next to a table, on the same file system, so that it can be renamed to the table."""
+    return f"{path.rstrip('/')}_{purpose}_{uuid.uuid4().hex}"
+
+
+def prepare_dates(
+    spark: SparkSession, path: str, schema: T.StructType, new_contents: DataFrame, dates: Iterable[dt.date | None]
+) -> StagedDates:
+    """Stages the complete new contents of the given dates of ``path``; the table itself stays as it is."""
+    staged = StagedDates(path, schema, beside(path, "staging"), tuple(dict.fromkeys(dates)))
+    stage_dates(spark, schema, new_contents, staged.dates, staged.folder, keep_date_list=False)
+    return staged
+
+
 def replace_dates(
     spark: SparkSession,
     path: str,
@@ -255,15 +298,11 @@ def replace_dates(
     if check is None and not path_exists(spark, path):
         create_table(new_contents.select(*stored_schema(schema).fieldNames()), path)
         return dates
-    staging = work_dir(spark, "staging")
+    staged = prepare_dates(spark, path, schema, new_contents, dates)
     try:
-        staged = stage_dates(spark, schema, new_contents, dates, staging, keep_date_list=False)
         if check is not None:
-            check(staged.select(*schema.fieldNames()))
-        if not path_exists(spark, path):
-            move_own_folder(spark, staging, path)
-        else:
-            swap_dates(spark, path, schema, staging, dates)
+            check(staged.rows(spark))
+        staged.apply(spark)
     finally:
-        remove_own_folder(spark, staging)
+        staged.discard(spark)
     return dates

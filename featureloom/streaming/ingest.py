@@ -11,18 +11,21 @@ Each micro-batch is applied by :class:`DropBatchWriter` inside
   applying all drops in landing order, whichever files each batch holds.
 * **Idempotent redo.** All new contents (silver, the key ranks and, when
   enabled, the feature table) are first staged in a folder named after the
-  batch id, then a completion marker is written, then the tables are
-  swapped. A batch that was cut off is redone with the same id: if its
-  staging is complete the swap is simply repeated, otherwise nothing was
-  swapped yet and the batch is recomputed from the unchanged tables. No
-  drop's rows are ever added twice.
+  stream and the batch id, then a completion marker is written, then the
+  tables are swapped. A batch that was cut off is redone with the same id: if
+  its staging is complete the swap is simply repeated, otherwise nothing was
+  swapped yet and the batch is recomputed from the unchanged tables. Staging
+  of a batch is removed once a later batch is in the tables.
+* **Each file once.** The files a batch brought are recorded with it. A stream
+  that starts anew, under a new checkpoint, reads old files again; their rows
+  are left out, so no drop's rows are ever added twice.
 * **Only touched dates.** Tables are partitioned by the date of ``ts``; a
   batch reads and rewrites only the dates its rows fall on.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +42,7 @@ from featureloom.sources.tables import (
     distinct_dates,
     path_exists,
     read_table,
+    remove_own_folder,
     stage_dates,
     staged_dates,
     swap_dates,
@@ -53,6 +57,8 @@ KEY_RANK_SCHEMA = T.StructType(
     ]
 )
 OBS_COLS = OBSERVATION_SCHEMA.fieldNames()
+SOURCE_FILE_COL = "source_file"
+STREAM_ID_PROPERTY = "sql.streaming.queryId"
 
 
 def _same_key(a: DataFrame, b: DataFrame):
@@ -67,18 +73,27 @@ class DropBatchWriter:
     silver_path: str
     work_root: str
     feature_path: str | None = None
+    _own_staging: list[str] = field(default_factory=list, init=False, repr=False)
+
+    @property
+    def files_path(self) -> str:
+        return self.silver_path.rstrip("/") + "_source_files"
 
     @property
     def ranks_path(self) -> str:
         return self.silver_path.rstrip("/") + "_key_ranks"
 
-    def _staging(self, batch_id: int) -> str:
-        return f"{self.work_root}/batches/{batch_id:012d}"
+    def _staging(self, spark: SparkSession, batch_id: int) -> str:
+        # The id lives in the checkpoint: it survives restarts, and a new checkpoint has another one.
+        stream = spark.sparkContext.getLocalProperty(STREAM_ID_PROPERTY) or "direct"
+        return f"{self.work_root}/batches/{stream}/{batch_id:012d}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staging = self._staging(batch_id)
+        staging = self._staging(spark, batch_id)
         if not path_exists(spark, f"{staging}/_complete/_SUCCESS"):
+            if not path_exists(spark, staging):
+                self._own_staging.append(staging)
             # A micro-batch is bounded by the trigger size and is read by several
             # jobs while staging, so it is kept (memory, spilling to disk) until then.
             kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -90,8 +105,22 @@ class DropBatchWriter:
                 return
             spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{staging}/_complete")
         self._swap(spark, staging)
+        for older in [s for s in self._own_staging if s != staging]:
+            remove_own_folder(spark, older)
+            self._own_staging.remove(older)
+
+    def _new_files(self, spark: SparkSession, batch: DataFrame, staging: str) -> DataFrame:
+        """The batch without files that earlier batches brought; the others are noted beside its staging."""
+        if SOURCE_FILE_COL not in batch.columns:
+            return batch
+        if path_exists(spark, self.files_path):
+            known = spark.read.schema(f"{SOURCE_FILE_COL} string").parquet(self.files_path)
+            batch = batch.join(known, SOURCE_FILE_COL, "left_anti")
+        batch.select(SOURCE_FILE_COL).distinct().write.mode("overwrite").parquet(f"{staging}/files")
+        return batch
 
     def _stage(self, spark: SparkSession, batch: DataFrame, staging: str) -> bool:
+        batch = self._new_files(spark, batch, staging)
         rows = with_date(batch.select(*DROP_SCHEMA.fieldNames()).withColumn(RANK_COL, landing_rank()))
         dates = distinct_dates(rows)
         if not dates:
@@ -145,16 +174,20 @@ class DropBatchWriter:
             swap_dates(
                 spark, self.feature_path, RETENTION_SCHEMA, f"{staging}/feature", staged_dates(spark, f"{staging}/feature")
             )
+        # Recorded last; a redo may record a file twice, which the anti-join does not mind.
+        if path_exists(spark, f"{staging}/files"):
+            files = spark.read.schema(f"{SOURCE_FILE_COL} string").parquet(f"{staging}/files")
+            files.coalesce(1).write.mode("append").parquet(self.files_path)
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
-    """Drop files of a landing area (``drop=<id>`` folders) as a stream with the declared drop schema."""
+    """Drop files of a landing area (``drop=<id>`` folders) as a stream with the declared drop schema and each row's file."""
     schema = T.StructType(DROP_SCHEMA.fields + [T.StructField(DROP_FOLDER_COL, T.LongType())])
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing_dir)
-        .select(*DROP_SCHEMA.fieldNames())
+        .select(*DROP_SCHEMA.fieldNames(), F.col("_metadata.file_path").alias(SOURCE_FILE_COL))
     )
 
 

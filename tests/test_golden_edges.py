@@ -185,11 +185,10 @@ def test_publish_in_prod_upserts_keys(spark, tmp_dir):
     assert got == Counter({1.0: 22, 3.0: 2, 4.0: 24})
 
 
-def test_publish_picks_each_models_schema(spark, tmp_dir):
-    from featureloom.schemas import COST_SPREAD_SCHEMA
-    from featureloom.sources.tables import read_table
-
-    spread = _hourly(spark, "2024-11-20", 2.0).withColumnRenamed("mean_cust_retention", "cust_cost_spread")
-    assert pipeline.gold_schema_of(spread) == COST_SPREAD_SCHEMA
-    assert pipeline.publish_gold(spark, spread, f"{tmp_dir}/gold_spread", "prod")
-    assert read_table(spark, f"{tmp_dir}/gold_spread", COST_SPREAD_SCHEMA).count() == 24
+def test_publish_keeps_all_columns_of_a_model(spark, tmp_dir):
+    gold = f"{tmp_dir}/gold_extra"
+    rows = _hourly(spark, "2024-11-20", 2.0).withColumn("part", F.lit(2**40)).withColumn("extra", F.lit("x"))
+    for _ in range(2):
+        assert pipeline.publish_gold(spark, rows, gold, "prod")
+    stored = spark.read.parquet(gold).drop("ds")
+    assert Counter(stored.select(*rows.columns).collect()) == Counter(rows.collect())

@@ -94,7 +94,7 @@ def test_redone_stream_batch_adds_nothing_twice(spark, tmp_dir):
     batches = [spark.createDataFrame([DROPS[i] for i in idx], DROP_SCHEMA) for idx in BATCH_ORDERS["out_of_order_split"]]
     writer(batches[0], 0)
     # Batch 1 is cut off after staging but before its completion marker: the redo recomputes it.
-    writer._stage(spark, batches[1], writer._staging(1))
+    writer._stage(spark, batches[1], writer._staging(spark, 1))
     writer(batches[1], 1)
     # Batch 2 completed staging and swapping; a redo with the same id repeats the swap only.
     writer(batches[2], 2)
