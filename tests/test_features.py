@@ -8,6 +8,7 @@ CASES = [
     ("training_set", fj.training_set, q.TRAINING_SET_SQL),
     ("feature_retention", fj.feature_retention, q.FEATURE_RETENTION_SQL),
     ("feature_cost_spread", fj.feature_cost_spread, q.FEATURE_COST_SPREAD_SQL),
+    ("latest_features", fj.latest_features, q.LATEST_FEATURES_SQL),
     ("grouped_mean", fj.grouped_mean, q.GROUPED_MEAN_SQL),
     ("threshold_label", fj.threshold_label, q.THRESHOLD_LABEL_SQL),
     ("conform_schema", fj.conform_schema, q.CONFORM_SCHEMA_SQL),
