@@ -7,9 +7,11 @@ documents then take their slots by that rank.
 
 from __future__ import annotations
 
+import os
 import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,27 +35,46 @@ class WordTokens(dict):
     """Token ids, as little-endian 32-bit bytes, of words with the blank before them.
 
     Byte-level tokenizers split a text at every blank that follows or precedes other characters, so a text's
-    ids are those of its words, end to end. Each word is tokenized when it is first met.
+    ids are those of its words, end to end. Each word is tokenized once, together with the others first met beside it.
     """
 
     def __init__(self, tokenizer: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        size = self.tokenizer.get_vocab_size()
+        # Byte-level vocabularies write a blank as "Ġ".
+        self.after_blank = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
 
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN:
-            self.clear()
-        self[word] = ids = self.encode(" " + word)
+        self[word] = ids = self.encode(" " + word).tobytes()
         return ids
 
-    def of(self, text: str) -> bytes:
-        if LOOSE_BLANK.search(text) or any(token in text for token in self.special):
-            return self.encode(text)
-        first, *rest = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+    def learn(self, words: set[str]) -> None:
+        """Tokenizes the words not met before in one call; those with white space at an end are left for later."""
+        if len(self) >= KNOWN:
+            self.clear()
+        fresh = [word for word in words if word not in self and word and word == word.strip()]
+        if fresh:
+            ids = self.encode(" " + " ".join(fresh))
+            starts = (4 * np.flatnonzero(self.after_blank[ids])).tolist()
+            ids = ids.tobytes()
+            self.update(zip(fresh, (ids[a:b] for a, b in pairwise([*starts, len(ids)])), strict=True))
+
+    def of(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        parted = [
+            None if LOOSE_BLANK.search(text) or any(token in text for token in self.special) else text.split(" ")
+            for text in texts
+        ]
+        self.learn(set().union(*(words[1:] for words in parted if words)))
+        for text, words in zip(texts, parted, strict=True):
+            if words:
+                yield self.encode(words[0]).tobytes() + b"".join(map(self.__getitem__, words[1:]))
+            else:
+                yield self.encode(text).tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SIZE, end: int = END) -> DataFrame:
@@ -67,11 +88,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SIZE, end: in
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())  # a few MB, whatever the input
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each core has a task of its own
         known, close = WordTokens(tokenizer.value), np.array([end], "<u4").tobytes()
         for batch in slices(batches):
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = known.of(text) + close
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), known.of(batch.column("text").to_pylist()), strict=True):
+                ids += close
                 total = len(ids) // 4
                 stops = range((total - 1) % size + 1, total + 1, size)
                 for piece, stop in enumerate(stops):
