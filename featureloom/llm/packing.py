@@ -8,10 +8,10 @@ documents then take their slots by that rank.
 from __future__ import annotations
 
 import os
-import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import lru_cache
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +25,15 @@ from featureloom.llm.text import document_rows, slices
 SIZE = 2048
 END = 0
 DEALT = 256  # documents of one length are ranked in this many parts
-KNOWN = 400_000  # words whose tokens a task remembers
+KNOWN = 400_000  # a worker remembers the tokens of as many words, and of as many that it met before those
+TOGETHER = 4096  # words tokenized in one call
 
-#: A blank inside white space may belong to the token before it, so such texts are not cut at blanks.
-LOOSE_BLANK = re.compile(r"\s (?=\s|$)|^ (?=\s|$)")
 
+class WordTokens:
+    """Token ids, as little-endian 32-bit bytes, of whole texts, put together from those of their words.
 
-class WordTokens(dict):
-    """Token ids, as little-endian 32-bit bytes, of words with the blank before them.
-
-    Byte-level tokenizers split a text at every blank that follows or precedes other characters, so a text's
-    ids are those of its words, end to end. Each word is tokenized once, together with the others first met beside it.
+    Byte-level tokenizers split a text at every blank between other characters, so a text's ids are those of its
+    words with the blank before them, end to end. Each word is tokenized once, together with others new beside it.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -44,37 +42,41 @@ class WordTokens(dict):
         size = self.tokenizer.get_vocab_size()
         # Byte-level vocabularies write a blank as "Ġ".
         self.after_blank = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = self.encode(" " + word).tobytes()
-        return ids
-
     def learn(self, words: set[str]) -> None:
-        """Tokenizes the words not met before in one call; those with white space at an end are left for later."""
-        if len(self) >= KNOWN:
-            self.clear()
-        fresh = [word for word in words if word not in self and word and word == word.strip()]
-        if fresh:
-            ids = self.encode(" " + " ".join(fresh))
+        """Makes all ``words`` known but those with white space at an end, which may melt with the blank beside it."""
+        if len(self.known) >= KNOWN:
+            self.known, self.older = {}, self.known
+        met = words.difference(self.known)
+        self.known.update({word: self.older[word] for word in met if word in self.older})
+        fresh = [word for word in met.difference(self.known) if word and word == word.strip()]
+        for some in batched(fresh, TOGETHER):
+            ids = self.encode(" " + " ".join(some))
             starts = (4 * np.flatnonzero(self.after_blank[ids])).tolist()
             ids = ids.tobytes()
-            self.update(zip(fresh, (ids[a:b] for a, b in pairwise([*starts, len(ids)])), strict=True))
+            self.known.update(zip(some, (ids[a:b] for a, b in pairwise([*starts, len(ids)])), strict=True))
 
     def of(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
-        parted = [
-            None if LOOSE_BLANK.search(text) or any(token in text for token in self.special) else text.split(" ")
-            for text in texts
-        ]
-        self.learn(set().union(*(words[1:] for words in parted if words)))
+        parted = [text.split(" ") for text in texts]
+        self.learn(set().union(*(words[1:] for words in parted)))
         for text, words in zip(texts, parted, strict=True):
-            if words:
-                yield self.encode(words[0]).tobytes() + b"".join(map(self.__getitem__, words[1:]))
-            else:
+            ids = None if any(token in text for token in self.special) else [*map(self.known.get, words[1:])]
+            if ids is None or None in ids:
                 yield self.encode(text).tobytes()
+            else:
+                yield self.encode(words[0]).tobytes() + b"".join(ids)
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer: str) -> WordTokens:
+    """One tokenizer for all tasks of a Python worker, with the words that it has met."""
+    return WordTokens(tokenizer)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SIZE, end: int = END) -> DataFrame:
@@ -89,7 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SIZE, end: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each core has a task of its own
-        known, close = WordTokens(tokenizer.value), np.array([end], "<u4").tobytes()
+        known, close = word_tokens(tokenizer.value), np.array([end], "<u4").tobytes()
         for batch in slices(batches):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), known.of(batch.column("text").to_pylist()), strict=True):
