@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions import key_not_null, ts_literal
@@ -130,6 +130,23 @@ def with_positions(df: DataFrame, order: Sequence[str], position_col: str = "_po
 
 
 def slice_by_position(df: DataFrame, order: Sequence[str], offset: int, length: int) -> DataFrame:
-    """Rows at positions ``offset + 1`` .. ``offset + length`` of ``df`` sorted by ``order`` (NULLs first)."""
-    positioned = with_positions(df, order)
-    return positioned.where((F.col("_pos") >= offset) & (F.col("_pos") < offset + length)).drop("_pos")
+    """Rows at positions ``offset + 1`` .. ``offset + length`` of ``df`` sorted by ``order`` (NULLs first).
+
+    Row counts per value of the first order column (one row each in the running sum) tell which of its values hold
+    the slice; only their rows are sorted.
+    """
+    lead = F.col(order[0])
+    groups = df.groupBy(lead.alias("lead")).agg(F.count(F.lit(1)).alias("n_rows"))
+    ahead = Window.orderBy(F.col("lead").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.withColumn("before", F.coalesce(F.sum("n_rows").over(ahead), F.lit(0)))
+    held = (
+        groups.where((F.col("before") < offset + length) & (F.col("before") + F.col("n_rows") > offset))
+        .agg(F.min("before").alias("before"), F.min("lead").alias("low"), F.max("lead").alias("high"), F.max(F.col("lead").isNull()).alias("nulls"))
+        .first()
+    )
+    if held.before is None:
+        return df.limit(0)
+    inside = lead.between(held.low, held.high)
+    positioned = with_positions(df.where(inside | lead.isNull() if held.nulls else inside), order)
+    start = offset - held.before
+    return positioned.where((F.col("_pos") >= start) & (F.col("_pos") < start + length)).drop("_pos")

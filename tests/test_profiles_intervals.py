@@ -1,5 +1,6 @@
 import pytest
 
+from featureloom.operators.profiling import slice_by_position
 from featureloom.plans import interval_jobs as ij
 from featureloom.plans import profile_jobs as pj
 from tests.helpers import assert_same, duck_rows, rows_of
@@ -24,6 +25,14 @@ def test_matches_sql(spark, data_root, name, job, sql, folder):
     assert_same(job(spark, table_dir), sql, table_dir)
 
 
+@pytest.mark.parametrize("offset,length", [(0, 2), (1, 4), (3, 1), (4, 9), (20, 5), (2, 0)])
+def test_slice_sorts_by_all_columns_with_nulls_first(spark, offset, length):
+    rows = [(2, 1), (None, 5), (1, 4), (2, None), (None, None), (1, 4), (7, 0), (2, 1)]
+    expected = sorted(rows, key=lambda row: [(value is not None, value or 0) for value in row])[offset : offset + length]
+    got = slice_by_position(spark.createDataFrame(rows, "a long, b long"), ["a", "b"], offset, length)
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, expected))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approx_keys_within_five_percent(spark, data_root, folder):
     table_dir = f"{data_root}/{folder}"
