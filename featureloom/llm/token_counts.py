@@ -7,7 +7,8 @@ piece wins over an unknown character, and unknown characters in a row count as o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from math import inf, log
 
 import ahocorasick
@@ -18,7 +19,7 @@ from featureloom.llm.text import document_rows, original_id, slices
 
 BLANK = "▁"
 UNKNOWN_PENALTY = 10.0
-KNOWN = 400_000  # words whose counts a task remembers
+KNOWN = 1_000_000  # words whose counts a worker remembers, in about 150 MB
 
 
 def read_vocabulary(model_file: str) -> list[tuple[str, float]]:
@@ -32,7 +33,7 @@ def read_vocabulary(model_file: str) -> list[tuple[str, float]]:
 class PieceCounts(dict):
     """The number of tokens of words, each counted when it is first met."""
 
-    def __init__(self, vocabulary: list[tuple[str, float]]) -> None:
+    def __init__(self, vocabulary: Sequence[tuple[str, float]]) -> None:
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
         self.pieces = ahocorasick.Automaton()
         for piece, score in vocabulary:
@@ -71,15 +72,21 @@ class PieceCounts(dict):
         return sum(map(self.__getitem__, [BLANK + word for word in (words[1:] if text[:1] == " " else words)])) if text else 0
 
 
+@lru_cache(maxsize=1)
+def piece_counts(vocabulary: tuple[tuple[str, float], ...]) -> PieceCounts:
+    """One automaton for all tasks of a Python worker, with the words that it has met."""
+    return PieceCounts(vocabulary)
+
+
 def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]]) -> DataFrame:
     """Returns ``doc_id`` and ``n_tokens``, one row for each input row; a null or empty text has none.
 
     ``vocabulary`` lists distinct pieces and their scores (log probabilities), with blanks written as "▁".
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # as large as the tokenizer's, whatever the input
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))  # as large as the tokenizer's, whatever the input
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = PieceCounts(shared.value)
+        known = piece_counts(shared.value)
         for batch in slices(batches):
             counts = [known.of(text.replace(BLANK, " ")) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
