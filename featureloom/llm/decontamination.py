@@ -3,6 +3,9 @@
 Texts become templates: numbers, names and units turn into typed placeholders. Windows of template words are matched
 by a hash join. Matches that line up form one candidate, whose slots must be filled consistently: the same value in
 the question always stands for the same value in the document.
+
+Copies word for word are also matched by windows of the plain words, whatever their case: a placeholder depends on the
+words around it, and a short question has no window to spare.
 """
 
 from __future__ import annotations
@@ -31,10 +34,11 @@ UNITS = frozenset(
 )
 EDGES = re.compile(r"^[^\w%]+|[^\w%]+$")
 NUMBER, UNIT, NAME = 1, 2, 3
+HASH = np.uint64((1 << 60) - 1)
 
 
 class TemplateWords(dict):
-    """Words as numbers: a hash or placeholder, then whether it is capitalised and whether it ends a sentence."""
+    """Words as numbers: a placeholder or 0 (2 bits), a hash, whether it is capitalised and whether it ends a sentence."""
 
     def __missing__(self, word: str) -> int:
         if len(self) >= KNOWN:
@@ -42,15 +46,19 @@ class TemplateWords(dict):
         core = EDGES.sub("", word)
         code = xxhash.xxh64_intdigest(core.lower().encode()) >> 4 | 4
         if any(map(str.isdigit, core)):
-            code = NUMBER
+            code |= NUMBER << 60
         elif core.lower() in UNITS:
-            code = UNIT
+            code |= UNIT << 60
         self[word] = code = (code << 2 | core[:1].isupper() << 1 | (word[-1] in ".!?:")) if core else 0
         return code
 
 
-def _template_windows(batch: pa.RecordBatch, known: TemplateWords, bitmap: np.ndarray | None) -> Iterator[tuple]:
-    """``(key, doc_id, start, slot values)`` of each text's windows; with a bitmap, only of keys marked in it."""
+def _windows(batch: pa.RecordBatch, known: TemplateWords, bitmap: np.ndarray | None, lengths: range | list[int]) -> Iterator[tuple]:
+    """``(key, doc_id, start, slot values, plain, needed)`` of each text's windows; with a bitmap, only of keys marked in it.
+
+    ``lengths`` are those of the plain windows. Without a bitmap, the texts are questions: one shorter than the usual
+    window is a plain window as a whole.
+    """
     words, ids, owners = [], [], []
     for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
         found = [word for word in text.split() if known[word]]
@@ -58,73 +66,103 @@ def _template_windows(batch: pa.RecordBatch, known: TemplateWords, bitmap: np.nd
         ids.append(doc_id)
         owners.append(len(found))
     codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    owner = np.repeat(np.arange(len(ids)), owners)
+    sizes = np.array(owners, np.int64)
+    owner = np.repeat(np.arange(len(ids)), sizes)
     first = np.diff(owner, prepend=-1) > 0
     fresh = first | np.concatenate(([True], codes[:-1] & np.uint64(1) > 0))[: len(codes)]
-    named = (codes & np.uint64(2) > 0) & ~fresh & (codes >> np.uint64(2) > 3)
-    codes = np.where(named, np.uint64(NAME), codes >> np.uint64(2))
-    slots = codes <= 3
-    starts = np.arange(max(0, len(codes) - WINDOW + 1))
+    kinds, plain = codes >> np.uint64(62), codes >> np.uint64(2) & HASH
+    kinds[(codes & np.uint64(2) > 0) & ~fresh & (kinds == 0)] = NAME
+    slots = kinds > 0
     filled = np.concatenate(([0], np.cumsum(slots)))
-    starts = starts[(owner[starts] == owner[starts + WINDOW - 1]) & (filled[starts + WINDOW] - filled[starts] <= WINDOW - LITERAL)]
-    keys = Names(codes).between(starts, starts + WINDOW)
-    if bitmap is not None:
-        bits = (keys % np.uint64(BITMAP)).astype(np.int64)
-        marked = bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 > 0
-        starts, keys = starts[marked], keys[marked]
-    begins = np.flatnonzero(first)
-    begin = begins[np.searchsorted(begins, starts, "right") - 1]
-    for key, start, at in zip(keys.view(np.int64).tolist(), starts.tolist(), (starts - begin).tolist(), strict=True):
-        values = [EDGES.sub("", words[i]).lower() for i in range(start, start + WINDOW) if slots[i]]
-        yield key, ids[owner[start]], at, values
-
-
-def template_windows(texts: DataFrame, bitmap=None) -> DataFrame:
-    """``key``, ``doc_id``, ``start`` and the slot values ``slots`` of the template windows of ``doc_id`` and ``text``."""
-    schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("slots", pa.list_(pa.string()))])
+    templates, literals = Names(np.where(slots, kinds, plain)), Names(plain | HASH + np.uint64(1))
+    begins = np.cumsum(sizes) - sizes
+    for length in (0, *lengths):
+        size = length or WINDOW
+        starts = np.arange(max(0, len(codes) - size + 1))
+        starts = starts[owner[starts] == owner[starts + size - 1]]
+        if not length:
+            starts = starts[filled[starts + size] - filled[starts] <= WINDOW - LITERAL]
+        elif bitmap is None and length < WINDOW:
+            starts = starts[sizes[owner[starts]] == length]
+        keys = (literals if length else templates).between(starts, starts + size)
+        if bitmap is not None:
+            bits = (keys % np.uint64(BITMAP)).astype(np.int64)
+            marked = bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 > 0
+            starts, keys = starts[marked], keys[marked]
+            if 0 < length < WINDOW:  # a whole question: one place in each text is enough
+                once = np.unique(np.stack([owner[starts].astype(np.uint64), keys]), axis=1, return_index=True)[1]
+                starts, keys = starts[once], keys[once]
+        owned = owner[starts]
+        needed = np.minimum(np.bincount(owned, minlength=len(ids))[owned], MATCHED - WINDOW + 1)
+        places = (starts - begins[owned]).tolist()
+        for key, start, text, at, least in zip(keys.view(np.int64).tolist(), starts.tolist(), owned.tolist(), places, needed.tolist(), strict=True):
+            values = [] if length else [EDGES.sub("", words[i]).lower() for i in range(start, start + size) if slots[i]]
+            yield key, ids[text], at, values, length, least
+
+
+def windows(texts: DataFrame, bitmap=None, lengths: range | list[int] = range(1, WINDOW + 1)) -> DataFrame:
+    """The template windows and plain windows of ``doc_id`` and ``text``.
+
+    Each has its ``key``, ``doc_id``, ``start``, slot values ``slots``, its length ``plain`` (0 for template windows) and
+    ``needed``, how many windows of its kind must be found if its text is a question.
+    """
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.int64(), pa.int64())
+    schema = pa.schema(list(zip(("key", "doc_id", "start", "slots", "plain", "needed"), types, strict=True)))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, marked = TemplateWords(), None if bitmap is None else np.frombuffer(bitmap.value, np.uint8)
         for batch in slices(batches):
-            rows = list(_template_windows(batch, known, marked))
-            columns = zip(*rows, strict=True) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
+            rows = list(_windows(batch, known, marked, lengths))
+            columns = zip(*rows, strict=True) if rows else [[]] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], schema=schema)
 
-    return document_rows(texts).mapInArrow(found, "key long, doc_id long, start long, slots array<string>")
+    return document_rows(texts).mapInArrow(found, "key long, doc_id long, start long, slots array<string>, plain long, needed long")
 
 
-def _bitmap_of(windows: DataFrame) -> bytes:
-    """Marks the windows' keys in a bitmap of fixed size (4 MB), in which documents look before they send a window."""
+def _bitmap_of(asked: DataFrame) -> tuple[bytes, list[int]]:
+    """Marks the windows' keys in a bitmap of fixed size (4 MB), in which documents look before they send a window.
+
+    Also returns the lengths of the plain windows, as documents need no others.
+    """
     bit = F.pmod(F.conv(F.hex("key"), 16, 10).cast("decimal(20,0)"), F.lit(BITMAP)).cast("long")
-    parts = windows.select(bit.alias("bit")).groupBy(F.shiftright("bit", 15).alias("part"))
-    marks = np.zeros((BITMAP >> 15, 4096), np.uint8)
-    for row in parts.agg(F.bitmap_construct_agg(F.col("bit") % 32768).alias("bits")).toLocalIterator():
+    parts = asked.select(bit.alias("bit"), "plain").groupBy(F.shiftright("bit", 15).alias("part"))
+    marks, lengths = np.zeros((BITMAP >> 15, 4096), np.uint8), set()
+    bits = F.bitmap_construct_agg(F.col("bit") % 32768).alias("bits")
+    for row in parts.agg(bits, F.collect_set("plain").alias("lengths")).toLocalIterator():
         marks[row.part] = np.frombuffer(row.bits, np.uint8)
-    return marks.tobytes()
+        lengths.update(row.lengths)
+    return marks.tobytes(), sorted(lengths - {0})
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Returns ``doc_id``, ``item_id``, ``n_windows`` and ``n_changed`` for each document that holds a benchmark item.
 
     An item counts as held if 13 or more of its template words (or all, if it has fewer) stand in a row in the document
-    and its slots are filled consistently. ``n_windows`` is the number of its windows found in the best place, and
-    ``n_changed`` the number of slot values that differ there. Items of fewer than 8 words, or nearly all of whose words are
-    placeholders, are too common to be told from ordinary text and are never reported. Null texts hold nothing;
-    repeated rows give the same result as one, and null ids are kept as one document or item.
+    or as many of its plain words do, whatever their case, and its slots are filled consistently there. An item of fewer
+    than 8 words is held where all its plain words stand in a row. ``n_windows`` is the number of its windows found in
+    the best place, and ``n_changed`` the number of slot values that differ there. Null texts hold nothing, and items
+    without words are never held; repeated rows give the same result as one, and null ids are kept as one document or item.
     """
     items = benchmark.select(benchmark["item_id"].alias("doc_id"), "text")
-    asked = template_windows(items).select("key", F.col("doc_id").alias("item_id"), F.col("start").alias("at"), F.col("slots").alias("asked"))
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap_of(asked))
-    needed = asked.groupBy("item_id").agg(F.least(F.count_distinct("at"), F.lit(MATCHED - WINDOW + 1)).alias("needed"))
-    met = template_windows(docs, bitmap).join(asked, "key")
+    asked = windows(items).select(
+        "key", F.col("doc_id").alias("item_id"), F.col("start").alias("at"), F.col("slots").alias("asked"), "plain", "needed"
+    )
+    marks, lengths = _bitmap_of(asked)
+    bitmap = docs.sparkSession.sparkContext.broadcast(marks)
+    met = windows(docs, bitmap, lengths).drop("plain", "needed").join(asked, "key")
     pairs = F.arrays_zip(F.col("asked"), F.col("slots").alias("slots"))
+    kinds = {"templates": F.col("plain") == 0, "literals": F.col("plain") > 0}
     placed = met.groupBy("doc_id", "item_id", (F.col("start") - F.col("at")).alias("shift")).agg(
-        F.count_distinct("at").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("filled")
+        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("filled"),
+        *[F.size(F.collect_set(F.when(kind, F.col("at")))).alias(name) for name, kind in kinds.items()],
+        *[F.max(F.when(kind, F.col("needed"))).alias(f"needed_{name}") for name, kind in kinds.items()],
     )
     values = F.array_distinct(F.transform("filled", lambda pair: pair["asked"]))
-    changed = F.size(F.filter("filled", lambda pair: pair["asked"] != pair["slots"])).alias("n_changed")
-    held = placed.join(needed, "item_id").where((F.col("n_windows") >= F.col("needed")) & (F.size(values) == F.size("filled")))
-    best = held.groupBy("doc_id", "item_id").agg(F.max(F.struct("n_windows", (-changed).alias("same"))).alias("best"))
+    changed = F.size(F.filter("filled", lambda pair: pair["asked"] != pair["slots"]))
+    alike, copied = [F.coalesce(F.col(name) >= F.col(f"needed_{name}"), F.lit(False)) for name in kinds]
+    held = placed.where((alike | copied) & (F.size(values) == F.size("filled")))
+    place = F.struct(alike.alias("alike"), F.when(alike, F.col("templates")).otherwise(F.col("literals")).cast("long").alias("n_windows"), (-changed).alias("same"))
+    best = held.groupBy("doc_id", "item_id").agg(F.max(place).alias("best"))
     return best.select(
         original_id(), original_id("item_id").alias("item_id"), "best.n_windows", (-F.col("best.same")).cast("long").alias("n_changed")
     )
