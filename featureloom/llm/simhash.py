@@ -79,23 +79,23 @@ def _verified_pairs(rows: DataFrame, bits: int) -> DataFrame:
     """Links within buckets of bounded size: pairs that the pivot tables leave and whose bit distance is small."""
     pivots = [F.xxhash64(F.lit(i)) for i in range(PIVOTS)]
     table = F.array(*[F.bit_count(F.col("fingerprint").bitwiseXOR(pivot)) for pivot in pivots])
-    rows = rows.select("key", "fingerprint", "doc_id", table.alias("distances"))
+    rows = rows.select("key", "fingerprint", table.alias("distances"))
     one, other = rows.alias("one"), rows.alias("other")
     gap = F.greatest(*[F.abs(F.col("one.distances")[i] - F.col("other.distances")[i]) for i in range(PIVOTS)])
     distance = F.bit_count(F.col("one.fingerprint").bitwiseXOR(F.col("other.fingerprint")))
-    near = (F.col("one.key") == F.col("other.key")) & (F.col("one.doc_id") < F.col("other.doc_id"))
+    near = (F.col("one.key") == F.col("other.key")) & (F.col("one.fingerprint") < F.col("other.fingerprint"))
     pairs = one.join(other, near & (gap <= bits) & (distance <= bits))
-    return pairs.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
+    return pairs.select(F.col("one.fingerprint").alias("a"), F.col("other.fingerprint").alias("b"))
 
 
 def _half_way_links(classes: DataFrame, bits: int) -> DataFrame:
     """Links classes that share a value ``bits / 2`` flips from both, as all within ``bits`` bits do and no others."""
-    values = classes.select("doc_id", F.col("fingerprint").alias("value"))
+    values = classes.select("fingerprint", F.col("fingerprint").alias("value"))
     for _ in range(bits // 2):
         flips = [F.col("value").bitwiseXOR(F.lit((1 << i) - ((i == 63) << 64))) for i in range(64)]
-        values = values.select("doc_id", F.explode(F.array(F.col("value"), *flips)).alias("value")).distinct()
+        values = values.select("fingerprint", F.explode(F.array(F.col("value"), *flips)).alias("value")).distinct()
     # Few distinct fingerprints lie around one value: 65 for two bits.
-    met = values.groupBy("value").agg(F.collect_set("doc_id").alias("met")).where("size(met) > 1")
+    met = values.groupBy("value").agg(F.collect_set("fingerprint").alias("met")).where("size(met) > 1")
     return met.select(F.array_min("met").alias("a"), F.explode("met").alias("b")).where("a != b")
 
 
@@ -110,15 +110,18 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, bits: int = B
         raise ValueError("bits must be 0, 2, 4, 6 or 8")
     marked = saved(fingerprints(docs, shingle))
     classes = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    keyed = classes.select("fingerprint", "doc_id", F.explode(_bucket_keys(F.col("fingerprint"), bits)).alias("key"))
+    keyed = classes.select("fingerprint", F.explode(_bucket_keys(F.col("fingerprint"), bits)).alias("key"))
     shared = saved(keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
     met = keyed.join(shared, "key")
-    crowded = met.where(F.col("size") > CROWD).select("fingerprint", "doc_id").distinct()
+    crowded = met.where(F.col("size") > CROWD).select("fingerprint").distinct()
     links = _verified_pairs(met.where(F.col("size") <= CROWD), bits).union(_half_way_links(crowded, bits))
-    grouped = components(links).withColumnRenamed("node", "doc_id")
+    # Fingerprints are the nodes, as several classes can have the same smallest id, or none.
+    linked = saved(classes.join(components(links).withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = linked.join(least, "component").select("fingerprint", "component_id")
     classes = saved(
-        classes.join(grouped, "doc_id", "left").select(
-            "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
+        classes.join(named, "fingerprint", "left").select(
+            "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
         )
     )
     return marked.join(classes, "fingerprint").select(
