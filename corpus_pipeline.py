@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.llm import credentials, decontamination, packing, quality, simhash
+from featureloom.llm.components import saved
+from featureloom.llm.text import NO_ID, keyed
 from featureloom.session import work_dir
 
 
@@ -21,10 +23,15 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies; those without an id stay."""
-    groups = simhash.near_duplicate_groups(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near copies: one with the smallest id, or any if none has an id."""
+    rows = keyed(docs)
+    groups = simhash.near_duplicate_groups(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("component"))
+    ids = rows.select("row_key", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"))
+    members = saved(groups.join(ids, "row_key"))
+    kept = members.groupBy("component").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
+    copies = members.join(kept, "row_key", "left_anti").select("row_key")
+    return rows.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,9 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.llm.components import saved
+
 RADIX = 0x9E3779B97F4A7C15  # any odd number serves; odd numbers have an inverse modulo 2^64
 INVERSE = pow(RADIX, -1, 2**64)
 NO_ID = 2**63 - 1  # stands for a null doc_id while rows are matched, so such rows sort last
@@ -32,6 +35,18 @@ def original_id(column="doc_id"):
     return F.nullif(F.col(column), F.lit(NO_ID)).alias("doc_id")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Adds ``row_key``, a long that tells rows apart and stays the same whenever they are read again.
+
+    Rows of Parquet files are known by file and place. Others could be numbered differently the next time, so they are
+    written to the checkpoint folder once.
+    """
+    try:
+        return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
+    except AnalysisException:
+        return saved(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def once(value: Column) -> Column:
     """Has Spark work out ``value`` once for each row, even if a later filter or lambda refers to it.
 
