@@ -37,7 +37,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that hold no benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    return docs.join(decontamination.find_leaks(docs, benchmark), "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    leaks = decontamination.find_leaks(rows.select(F.col("row_key").alias("doc_id"), "text"), benchmark)
+    return rows.join(leaks.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
