@@ -21,8 +21,9 @@ KINDS = ("assign", "access", "hex", "learned")
 ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")  # shorter runs would be dropped anyway
-DIGIT = re.compile(r"[0-9]")
-KEY_LIKE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+LETTER = re.compile(r"[A-Za-z]")
+SHORTEST = 16
+KEY_LIKE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
 
 BEFORE, INSIDE, AFTER = 16, 32, 4
 WIDTH, FILTERS = 5, 16
@@ -43,17 +44,27 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def candidates(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
-    """Runs of 16 or more key characters, digits and letters among them, that no known span touches."""
-    if not DIGIT.search(text):
-        return []
-    runs = [m.span() for m in KEY_LIKE.finditer(text) if DIGIT.search(m[0]) and not m[0].isdecimal()]
-    return [run for run in runs if not any(start < run[1] and run[0] < end for _, start, end in known)]
+    """What known spans leave of runs of key characters: parts of 16 or more characters, letters among them."""
+    found = []
+    for run in KEY_LIKE.finditer(text):
+        at, end = run.span()
+        for _, start, stop in sorted(known, key=lambda span: span[1]) if known else ():
+            if start < end and at < stop:
+                found.append((at, start))
+                at = stop
+        found.append((at, end))
+    return [(start, end) for start, end in found if end - start >= SHORTEST and LETTER.search(text, start, end)]
+
+
+def views(start: int, end: int) -> list[tuple[int, int]]:
+    """Cuts a candidate into overlapping views of the network's width, so that each key fills half a view at least."""
+    last = max(start, end - INSIDE)
+    return [(at, min(end, at + INSIDE)) for at in (*range(start, last, INSIDE // 2), last)]
 
 
 def encoded(text: str, start: int, end: int) -> np.ndarray:
-    """The character classes of a candidate (its two ends, if it is long) and of the text around it."""
-    half = INSIDE // 2
-    inside = text[start:end] if end - start <= INSIDE else text[start : start + half] + text[end - half : end]
+    """The character classes of a view and of the text around it."""
+    inside = text[start:end]
     parts = ((text[max(0, start - BEFORE) : start], BEFORE, True), (inside, INSIDE, False), (text[end : end + AFTER], AFTER, False))
     codes: list[int] = []
     for part, size, right in parts:
@@ -66,8 +77,9 @@ def encoded(text: str, start: int, end: int) -> np.ndarray:
 def labelled_findings(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Encoded findings made by rule, and whether each is a secret.
 
-    Secrets are random strings in common key formats; the others are host names, files, versions, dates, links and
-    compound words, which look key-like but mean something.
+    Secrets are random strings in common key formats, some of them inside a path or link; the others are host names,
+    files, versions, dates, links and compound words, which look key-like but mean something. Long findings give one
+    row for each view; views that hold only a small piece of a secret are left out.
     """
     draw = random.Random(seed)
     alnum = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
@@ -77,7 +89,7 @@ def labelled_findings(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
         return "".join(draw.choices(syllables, k=draw.randint(1, 4)))
 
     def key() -> str:
-        alphabet = draw.choice((alnum, alnum + "+/", alnum + "_-", alnum[26:], "0123456789abcdef"))
+        alphabet = draw.choice((alnum, alnum + "+/", alnum + "_-", alnum[26:], "0123456789abcdef", alnum[:52]))
         prefix = draw.choice(("", "", "", "sk_live_", "ghp_", "xoxb-", "pk_", "key-"))
         return prefix + "".join(draw.choices(alphabet, k=draw.randint(20, 64)))
 
@@ -92,20 +104,34 @@ def labelled_findings(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
                 f"{word()}-{word()}-{word()}-{n}",
                 f"www.{word()}{word()}.com/{n}",
                 f"{word()}{word()}{word()}{word()}{n % 100}",
+                f"{word()}{word()}{word()}{word()}",
+                "".join(word().capitalize() for _ in range(4)),
+                draw.choice(("", "_")).join(word().upper() for _ in range(4)),
+                f"{word()}-{word()}-{word()}-{word()}",
+                path() + f"{word()}.html",
             )
         )
 
+    def path() -> str:
+        return draw.choice(("", "/", "www.")) + "".join(word() + draw.choice("///.-_") for _ in range(draw.randint(2, 8)))
+
     rows, labels = [], []
     while len(rows) < count:
         secret = draw.random() < 0.5
-        token = key() if secret else plain()
-        if len(token) < 16 or not DIGIT.search(token):
+        token, ahead, behind = key() if secret else plain(), "", ""
+        if len(token) < SHORTEST:
             continue
+        if secret and draw.random() < 0.3:
+            ahead, behind = path() + draw.choice(("/", "/", "=")), "/" + path() + word()
         before = " ".join(word() for _ in range(4)) + draw.choice((" ", " ", " (", ' "', ": ", "=", "@" if not secret else " "))
-        text = before + token + draw.choice((" ", ", ", ".\n", '" ')) + word()
-        rows.append(encoded(text, len(before), len(before) + len(token)))
-        labels.append(secret)
-    return np.stack(rows), np.array(labels, float)
+        text = before + ahead + token + behind + draw.choice((" ", ", ", ".\n", '" ')) + word()
+        first = len(before) + len(ahead)
+        for start, end in views(len(before), first + len(token) + len(behind)):
+            shared = min(end, first + len(token)) - max(start, first)
+            if shared >= SHORTEST or shared <= 0:
+                rows.append(encoded(text, start, end))
+                labels.append(secret and shared > 0)
+    return np.stack(rows[:count]), np.array(labels[:count], float)
 
 
 class CharacterNetwork:
@@ -163,13 +189,17 @@ def trained_network(examples: int = EXAMPLES, recall: float = RECALL) -> Charact
 def secret_spans(texts: list[str], network: CharacterNetwork) -> list[list[tuple[str, int, int]]]:
     """For each text, ``(kind, start, end)`` of its secrets, by start and then kind."""
     found = [known_spans(text) for text in texts]
-    open_runs = [(i, *run) for i, text in enumerate(texts) for run in candidates(text, found[i])]
-    for at in range(0, len(open_runs), 4096):
-        part = open_runs[at : at + 4096]
-        judged = network.probability(np.stack([encoded(texts[i], start, end) for i, start, end in part]))
-        for (i, start, end), probability in zip(part, judged, strict=True):
+    seen = [(i, run, view) for i, text in enumerate(texts) for run in candidates(text, found[i]) for view in views(*run)]
+    last = None
+    for at in range(0, len(seen), 4096):
+        part = seen[at : at + 4096]
+        judged = network.probability(np.stack([encoded(texts[i], *view) for i, _, view in part]))
+        for (i, run, (start, end)), probability in zip(part, judged, strict=True):
             if probability >= network.threshold:
+                if last == (i, run) and start <= found[i][-1][2]:
+                    start = found[i].pop()[1]
                 found[i].append(("learned", start, end))
+                last = i, run
     return [sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
 
 
