@@ -1,8 +1,8 @@
 """License scans with a positional index of rare words, in built-in functions only.
 
 Each template (a short phrase or a notice) is filed under its rarest words, with their positions. A document's
-words are looked up in that index; a hit fixes where the template would start. Candidates are verified word by
-word at their relative positions, and the template's key phrase must stand there in full.
+words are looked up in that index; a hit fixes where the template would start. The template's key phrase must stand
+there in full, and the other words near their relative positions: a notice may have a few words more or fewer.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 RARE = 2  # words that each template is filed under
 AGREEMENT = 0.8  # share of a notice's words that must stand in place
+SHIFT = 3  # words by which parts of a notice may be out of place
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ NOTICES = (
     Template(
         "mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-        "documentation files to deal in the software without restriction",
+        "documentation files the software to deal in the software without restriction",
         "permission is hereby granted free of charge",
     ),
     Template(
@@ -71,7 +72,7 @@ NOTICES = (
         "gpl",
         "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
         "public license as published by the free software foundation",
-        "free software you can redistribute it",
+        "gnu general public license as published by",  # the lesser and Affero licenses differ here only
     ),
     Template(
         "apache",
@@ -122,6 +123,7 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
                 F.array(*map(F.lit, text)).alias("words"),
                 F.array(*map(F.lit, template.key.split())).alias("key"),
                 F.lit(len(re.search(rf"^(.*?)\b{template.key}\b", template.text)[1].split())).alias("key_at"),
+                F.lit(0 if template.key == template.text else SHIFT).alias("shift"),
             )
             for template, text in zip(templates, texts, strict=True)
         ]
@@ -142,20 +144,34 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
             lambda posting: F.struct(posting["template"].alias("template"), (hit["at"] - posting["at"]).alias("start")),
         )
 
+    def near(start: Column, size: Column, shift: Column) -> Column:
+        """The words from ``shift`` before a place to ``shift`` after its end."""
+        first = F.greatest(start - shift, F.lit(0))
+        return F.slice("words", first + 1, F.greatest(start + size + shift - first, F.lit(0)))
+
+    def anchored(candidate: Column) -> Column:
+        """The candidate with the start that its key phrase gives, or null: all hits of one notice then agree."""
+        detail = details[candidate["template"]]
+        shifts = F.sequence(-detail["shift"], detail["shift"])
+        starts = F.transform(shifts, lambda shift: candidate["start"] + shift)
+        held = F.filter(
+            starts,
+            lambda start: (start + detail["key_at"] >= 0)
+            & (near(start + detail["key_at"], F.size(detail["key"]), F.lit(0)) == detail["key"]),
+        )
+        return F.when(F.size(held) > 0, F.struct(candidate["template"].alias("template"), F.get(held, F.lit(0)).alias("start")))
+
     def weighed(candidate: Column) -> Column:
         detail = details[candidate["template"]]
         place = candidate["start"]
-        same = F.transform(detail["words"], lambda word, i: F.when(F.get(F.col("words"), place + i) == word, 1).otherwise(0))
-        agreeing = F.aggregate(same, F.lit(0), lambda total, one: total + one)
-        key = F.slice("words", F.greatest(place + detail["key_at"], F.lit(0)) + 1, F.size(detail["key"])) == detail["key"]
+        same = F.filter(detail["words"], lambda word, i: F.array_contains(near(place + i, F.lit(1), detail["shift"]), word))
         return F.struct(
             detail["label"].alias("label"),
             detail["base"].alias("base"),
-            place.cast("long").alias("start"),
-            F.when(key, agreeing / F.size(detail["words"])).otherwise(0.0).alias("score"),
+            F.greatest(place, F.lit(0)).cast("long").alias("start"),
+            (F.size(same) / F.size(detail["words"])).alias("score"),
         )
 
-    places = F.filter(
-        F.transform(F.flatten(F.transform("hits", started)), weighed), lambda place: place["score"] >= AGREEMENT
-    )
+    rows = rows.select("doc_id", "words", once(F.array_distinct(F.array_compact(F.transform(F.flatten(F.transform("hits", started)), anchored)))).alias("found"))
+    places = F.filter(F.transform("found", weighed), lambda place: place["score"] >= AGREEMENT)
     return rows.select(original_id(), F.size("words").cast("long").alias("n_words"), F.array_distinct(places).alias("places"))
