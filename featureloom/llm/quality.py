@@ -24,6 +24,7 @@ STOP_WORDS = (
     "le la les de et des du un une que qui dans en est pour pas sur par au ce "
     "el los las y del se por con no su para es al lo como más o"
 ).split()
+LANGUAGES = ("en", "de", "fr", "es", "eng", "deu", "ger", "fra", "fre", "spa")  # codes of these languages
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ RULES = (
     Rule("repeated_words", "100 * n_repeat_words / nullif(n_words, 0)", most=20),
     Rule("word_length", "word_chars / nullif(n_words, 0)", least=2, most=16),
     Rule("symbols", "n_symbols / nullif(n_words, 0)", most=0.25),
-    Rule("stop_words", "n_stop_words / nullif(n_words, 0)", least=0.01, from_words=50),
+    Rule("stop_words", "if(has_stop_words, n_stop_words / nullif(n_words, 0), null)", least=0.01, from_words=50),
     Rule("repeated_lines", "n_dup_lines / nullif(n_lines, 0)", most=0.5),
 )
 
@@ -96,10 +97,21 @@ def measures(text: Column) -> dict[str, Column]:
     }
 
 
+def _has_stop_words(docs: DataFrame) -> Column:
+    """Whether :data:`STOP_WORDS` covers a document's language; without a ``lang``, whether half its characters are A-Z."""
+    text = F.coalesce(F.col("document.text"), F.lit(""))
+    latin = 2 * F.length(F.regexp_replace(text, "[^A-Za-z]", "")) >= F.col("word_chars")
+    if "lang" not in docs.columns:
+        return latin
+    code = F.lower(F.regexp_extract(F.col("document.lang").cast("string"), "^[A-Za-z]*", 0))
+    return F.when(F.coalesce(code, F.lit("")) == "", latin).otherwise(code.isin(*LANGUAGES))
+
+
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Returns every input row as ``document``, its measures as longs and ``failed``, the names of the rules it breaks.
 
     Input columns of any name are safe inside ``document``. A null text has no words. Equal rows get equal verdicts.
+    The stop-word rule passes documents in languages that its list does not cover.
     """
     rows = docs.select(F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("document"))
     rows = rows.select("document", *[column.alias(name) for name, column in measures(F.col("document.text")).items()])
@@ -115,7 +127,8 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         F.when((F.col("n_words") >= rule.from_words) & ~F.expr(rule.measure).between(rule.least, rule.most), rule.name)
         for rule in rules
     ]
-    return rows.withColumn("failed", F.array_compact(F.array(*broken)))
+    rows = rows.withColumn("has_stop_words", _has_stop_words(docs))
+    return rows.withColumn("failed", F.array_compact(F.array(*broken))).drop("has_stop_words")
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
