@@ -28,7 +28,7 @@ DEFAULT_MAX_RETENTION = 5.0
 COST_PART_LIMIT = 4
 
 
-def _value_scale(df: DataFrame, value_col: str) -> int:
+def value_scale(df: DataFrame, value_col: str) -> int:
     dtype = df.schema[value_col].dataType
     if not isinstance(dtype, T.DecimalType):
         raise TypeError(f"{value_col} must be a decimal, got {dtype.simpleString()}")
@@ -42,7 +42,7 @@ def grouped_mean(
 
     NULL keys form their own groups; a group without values has a NULL mean.
     """
-    scale = _value_scale(df, value_col)
+    scale = value_scale(df, value_col)
     return df.groupBy(*keys).agg(
         F.count(value_col).alias("n_values"), F.sum(value_col).alias("_total")
     ).select(
@@ -71,7 +71,7 @@ def squared_mean_of_drops(drops: DataFrame, name: str, start=None, end=None, val
     The time window and any filter on ``part`` are on the key, so they apply
     to the raw rows before the last drop per key is chosen.
     """
-    scale = _value_scale(drops, value_col)
+    scale = value_scale(drops, value_col)
     totals = latest_key_totals(drops.where(ts_in_range("ts", start, end)), value_col)
     mean = decimal_mean_double(F.col("_total"), F.col("_count"), scale)
     return totals.select("part", "ts", (mean * mean).alias(name))
