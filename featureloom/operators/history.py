@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from featureloom.functions import decimal_mean_double, key_not_null
 from featureloom.operators.features import FEATURE_KEY, value_scale
 from featureloom.operators.upsert import LANDING_ORDER
+from featureloom.session import checkpoint_root
 
 
 def drop_values(drops: DataFrame, value_col: str = "value") -> DataFrame:
@@ -66,27 +67,35 @@ def _hour(moment: str) -> Column:
     return F.datediff(F.to_date(moment), F.lit("1970-01-01").cast("date")) * 24 + F.hour(moment)
 
 
-def known_at(moments: DataFrame, values: DataFrame, name: str, ts_name: str) -> DataFrame:
-    """Adds to each moment ``(part, ts, ...)`` the newest value of its entity that had landed by then, and its time.
+def known_at(moments: DataFrame, features: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """Adds to each moment ``(part, ts, ...)`` the newest value of each feature that had landed by then, and its time.
 
-    Of the keys of ``part`` with a time up to ``ts`` in drops landed up to ``ts``, the latest counts, with the value
-    of its last such drop. A value can thus be used from the later of its own time and its landing, and what is wanted
-    is the greatest ``(time, landing)`` among the usable ones: a running maximum. It is taken in two steps, first over
-    the hours of an entity, then inside each hour, so that an entity with a large share of all rows is spread over
-    many tasks. ``name`` and ``ts_name`` are NULL where nothing was known. ``part`` and ``ts`` must not be NULL.
+    ``features`` maps the names of the two new columns, value and time, to what :func:`drop_values` gives. Of the keys
+    of ``part`` with a time up to ``ts`` in drops landed up to ``ts``, the latest counts, with the value of its last
+    such drop. A value can thus be used from the later of its own time and its landing, and what is wanted is the
+    greatest ``(time, landing)`` among the usable ones: a running maximum. It is taken in two steps, first over the
+    hours of an entity, then inside each hour, so that an entity with a large share of all rows is spread over many
+    tasks. The new columns are NULL where nothing was known. ``part`` and ``ts`` must not be NULL.
     """
+    value_columns = [f"known_{i}" for i in range(len(features))]
     known = F.struct("ts", *LANDING_ORDER, "value")
-    news = values.groupBy("part", F.greatest("ts", "landed_at").alias("at")).agg(F.max(known).alias("known"))
-    asked = moments.select("part", F.col("ts").alias("at"), F.struct(*moments.columns).alias("moment"))
-    marks = news.unionByName(asked, allowMissingColumns=True).withColumn("hour", _hour("at"))
+    marks = moments.select("part", F.col("ts").alias("at"), F.struct(*moments.columns).alias("moment"))
+    for column, values in zip(value_columns, features.values(), strict=True):
+        news = values.groupBy("part", F.greatest("ts", "landed_at").alias("at")).agg(F.max(known).alias(column))
+        marks = marks.unionByName(news, allowMissingColumns=True)
+    # Read twice below: written once, one row for each entity and instant at which something became known.
+    checkpoint_root(moments.sparkSession)
+    marks = marks.withColumn("hour", _hour("at")).checkpoint()
 
     earlier_hours = Window.partitionBy("part").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = marks.groupBy("part", "hour").agg(F.max("known").alias("known"))
-    hours = hours.select("part", "hour", F.max("known").over(earlier_hours).alias("before"))
+    hours = marks.groupBy("part", "hour").agg(*[F.max(c).alias(c) for c in value_columns])
+    hours = hours.select("part", "hour", *[F.max(c).over(earlier_hours).alias(f"before_{c}") for c in value_columns])
 
     same_hour = Window.partitionBy("part", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    inside = marks.withColumn("known", F.max("known").over(same_hour)).where("moment IS NOT NULL")
-    newest = F.greatest("known", "before")
-    return inside.join(hours, ["part", "hour"]).select(
-        "moment.*", newest["value"].alias(name), newest["ts"].alias(ts_name)
+    inside = marks.select("part", "hour", "moment", *[F.max(c).over(same_hour).alias(c) for c in value_columns])
+    found = inside.where("moment IS NOT NULL").join(hours, ["part", "hour"])
+    newest = [F.greatest(c, f"before_{c}") for c in value_columns]
+    return found.select(
+        "moment.*",
+        *[n[field].alias(name) for n, names in zip(newest, features) for field, name in zip(("value", "ts"), names)],
     )

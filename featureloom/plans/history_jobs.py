@@ -44,12 +44,11 @@ def point_in_time_training(
     rows = training_set(spark, source_dir, start, end, multiplier, min_cost, max_retention)
     in_time = (F.col("ts") <= ts_literal(end)) & (F.col("landed_at") <= ts_literal(end))
     usable = in_time & (F.col("part") < feat.COST_PART_LIMIT)  # the training rows have no other entities
-    for table, name, ts_name in (
-        (RETENTION_DROPS, "mean_cust_retention", "retention_ts"),
-        (COST_DROPS, "cust_cost_spread", "spread_ts"),
-    ):
-        rows = known_at(rows, drop_values(drops_of(spark, source_dir, table).where(usable)), name, ts_name)
-    return rows
+    retention = drop_values(drops_of(spark, source_dir, RETENTION_DROPS).where(usable))
+    spread = drop_values(drops_of(spark, source_dir, COST_DROPS).where(usable))
+    return known_at(
+        rows, {("mean_cust_retention", "retention_ts"): retention, ("cust_cost_spread", "spread_ts"): spread}
+    )
 
 
 POINT_IN_TIME_TRAINING_SQL = f"""

@@ -54,7 +54,7 @@ ROWS = [
 def test_newest_known_value_ignores_what_landed_later(spark):
     values = drop_values(made_drops(spark, ROWS))
     moments = [(7, at(1)), (7, at(2, 4)), (7, at(2, 5)), (7, at(4)), (7, at(5)), (7, at(6)), (8, at(3)), (9, at(9))]
-    found = known_at(spark.createDataFrame(moments, "part int, ts timestamp_ntz"), values, "value", "value_ts")
+    found = known_at(spark.createDataFrame(moments, "part int, ts timestamp_ntz"), {("value", "value_ts"): values})
     assert {(r.part, r.ts): (r.value, r.value_ts) for r in found.collect()} == {
         (7, at(1)): (None, None),
         (7, at(2, 4)): (4.0, at(1)),
@@ -72,7 +72,7 @@ def test_removing_later_drops_does_not_change_the_features_of_a_moment(spark, sf
     moment = dt.datetime(2024, 11, 12)
     labels = rows.where(F.col("ts") == F.lit(moment)).select("part", "ts")
     drops = feature_jobs.drops_of(spark, sf001, "retention_drops").where(F.col("landed_at") <= F.lit(moment))
-    alone = known_at(labels, drop_values(drops), "mean_cust_retention", "retention_ts")
+    alone = known_at(labels, {("mean_cust_retention", "retention_ts"): drop_values(drops)})
     assert alone.count() > 0
     assert rows_of(alone) == rows_of(rows.where(F.col("ts") == F.lit(moment)).select(alone.columns))
 
