@@ -11,6 +11,8 @@ from featureloom.llm import (
     credentials,
     decontamination,
     licenses,
+    main_text,
+    merkle,
     packing,
     personal_data,
     quality,
@@ -18,6 +20,7 @@ from featureloom.llm import (
     substrings,
     suffixes,
     token_counts,
+    whitening,
 )
 
 
@@ -130,3 +133,42 @@ def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document once strings of 100 bytes that stand earlier in the corpus are removed."""
     kept = suffixes.remove_repeated_strings(documents(spark, source_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 16 whitened components of each embedding, with measures of the fit and of each row's distance."""
+    rows, fitted = whitening.whitened_embeddings(spark.read.parquet(f"{source_dir.rstrip('/')}/embeddings.parquet"))
+    shares = [] if fitted is None else (fitted.variances / fitted.total_variance).tolist()
+    explained = F.array(*map(F.lit, shares)).cast("array<double>")
+    each = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n if fitted else 0).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),  # null beyond 64 bits
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"),
+    )
+
+
+def manifest_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's proof in the hash tree over the table, held against a copy in which line breaks went missing.
+
+    In the copy, the documents whose id has an even CRC-32 have lost the line breaks of their texts.
+    """
+    names = ("doc_id", "source", "lang", "n_chars", "text")
+    lost = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    copied = F.when(lost, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaves = documents(spark, source_dir).select(
+        "source", "doc_id", merkle.digest(*names).alias("digest"), merkle.digest(*names, text=copied).alias("claimed")
+    )
+    proof = F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256")
+    checked = merkle.verify(merkle.build_manifest(leaves))
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of each web page and its length in characters."""
+    found = main_text.extract_text(spark.read.parquet(f"{source_dir.rstrip('/')}/pages.parquet"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
