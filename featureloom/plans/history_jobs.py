@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions import ts_literal
 from featureloom.operators import features as feat
+from featureloom.operators.forecast import fit_label
 from featureloom.operators.history import drop_values, known_at, value_versions
 from featureloom.operators.trends import trailing_means
 from featureloom.plans.feature_jobs import RUN_END, RUN_START, training_set
@@ -75,6 +76,40 @@ FROM labels l LEFT JOIN known_retention r USING (part, ts) LEFT JOIN known_sprea
 """
 
 
+FORECAST_FROM = "2024-11-24 00:00:00"
+INPUTS = {"x1": "mean_cust_retention", "x2": "cust_cost_spread"}
+
+
+def label_forecast(
+    spark: SparkSession,
+    source_dir: str,
+    score_from: str = FORECAST_FROM,
+    multiplier: float = 5.0,
+    min_cost: float = 10000.0,
+    max_retention: float = 2500.0,
+) -> DataFrame:
+    """Fits a model of the label to the rows before ``score_from`` and gives the later rows their probability.
+
+    The inputs are the logarithms of the feature values known at each row's time; rows without both are left out. The
+    training rows and the coefficients are stored in one folder below the checkpoint root.
+    """
+    rows = point_in_time_training(
+        spark, source_dir, multiplier=multiplier, min_cost=min_cost, max_retention=max_retention
+    ).select("part", "ts", F.col("prediction").alias("label"), *[F.log1p(name).alias(x) for x, name in INPUTS.items()])
+    folder = work_dir(spark, "label_forecast")
+    rows.where("x1 IS NOT NULL AND x2 IS NOT NULL").write.parquet(f"{folder}/rows")
+    rows = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    model = fit_label(rows.where(F.col("ts") < ts_literal(score_from)), "label", list(INPUTS))
+    if model is None:
+        return rows.select("part", "ts", "label", F.lit(0.0).alias("probability")).limit(0)
+    spark.createDataFrame(
+        [(score_from, model.n_rows, model.intercept, *model.weights)],
+        "fitted_before string, n_rows long, b0 double, b1 double, b2 double",
+    ).coalesce(1).write.parquet(f"{folder}/coefficients")
+    later = rows.where(F.col("ts") >= ts_literal(score_from))
+    return later.select("part", "ts", "label", model.probability([F.col(x) for x in INPUTS]).alias("probability"))
+
+
 def feature_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history table, as written: every value each feature ever had, and from when to when it was current."""
     retention = value_versions(drop_values(drops_of(spark, source_dir, RETENTION_DROPS)))
