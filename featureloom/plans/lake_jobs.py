@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from featureloom.operators.features import FEATURE_KEY, grouped_mean
 from featureloom.plans.jobs_common import read_input
 from featureloom.sources import lake_log
 
+log = logging.getLogger(__name__)
+
 
 def _actions(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake_log.parse_log(read_input(spark, source_dir, "delta_log"))
@@ -61,6 +67,19 @@ def file_stats_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake_log.stats_check(_actions(spark, source_dir), _files(spark, source_dir))
 
 
+def lake_features(spark: SparkSession, folders: list[str], start=None, end=None) -> DataFrame:
+    """Feature 1 of several lake tables, given only their folders: one row per table, ``part`` and ``ts``.
+
+    Only rows with ``ts`` in ``[start, end)`` count (default: any time). Tables that cannot be read are logged and
+    give no rows.
+    """
+    scan = lake_log.scan_lake_tables(spark, folders, columns=["part", "ts", "value"], start=start, end=end)
+    for row in scan.unreadable.collect():
+        log.warning("left out %s: missing versions %s, reader features %s", row.table_path, row.missing_versions, row.reader_features)
+    means = grouped_mean(scan.rows.where("ts IS NOT NULL"), ("table_path", *FEATURE_KEY))
+    return means.select("table_path", *FEATURE_KEY, (F.col("mean_value") * F.col("mean_value")).alias("mean_cust_retention"))
+
+
 _ACTIONS = """
 actions AS (
     SELECT table_path, CAST(regexp_extract(file_name, '(\\d{20})\\.json$', 1) AS BIGINT) AS version, line_no,

@@ -23,14 +23,19 @@ reach the driver are the tables' schema strings.
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featureloom.functions import ts_in_range, ts_literal
 from featureloom.operators.quality import multiset_diff
-from featureloom.sources.tables import _fs_path
+from featureloom.schemas import OBSERVATION_SCHEMA
+from featureloom.session import checkpoint_root
+from featureloom.sources.tables import _fs_path, path_exists
 
 SUPPORTED_READER_FEATURES = ("timestampNtz",)
 
@@ -170,7 +175,11 @@ def history(actions: DataFrame) -> DataFrame:
 
 
 def integrity(actions: DataFrame) -> DataFrame:
-    """Per table: latest version, missing versions, reader features and whether it is readable."""
+    """Per table: latest version, missing versions, reader features and whether it is readable.
+
+    A table whose files name their columns otherwise than its schema (column mapping) is not: they would read as NULL.
+    """
+    mapping = F.col("a.metaData.configuration")["delta.columnMapping.mode"]
     per_table = actions.groupBy("table_path").agg(
         F.max("version").alias("latest_version"),
         F.collect_set("version").alias("_versions"),
@@ -178,6 +187,7 @@ def integrity(actions: DataFrame) -> DataFrame:
         F.max(F.when((F.col("version") == 0) & F.col("a.protocol").isNotNull(), True)).alias("_v0_protocol"),
         F.max(F.when((F.col("version") == 0) & F.col("a.metaData").isNotNull(), True)).alias("_v0_meta"),
         F.max(F.when(F.col("a.add.deletionVector").isNotNull(), True)).alias("_dv"),
+        F.max(F.when(F.coalesce(mapping, F.lit("none")) != "none", True)).alias("_mapped"),
     )
     missing = F.array_sort(F.array_except(F.sequence(F.lit(0).cast("bigint"), F.col("latest_version")), F.col("_versions")))
     supported = F.array(*[F.lit(f) for f in SUPPORTED_READER_FEATURES])
@@ -187,6 +197,7 @@ def integrity(actions: DataFrame) -> DataFrame:
         & F.coalesce(F.col("_v0_meta"), F.lit(False))
         & (F.size(F.array_except(F.col("reader_features"), supported)) == 0)
         & F.col("_dv").isNull()
+        & F.col("_mapped").isNull()
     )
     return per_table.select(
         "table_path", "latest_version", missing.alias("missing_versions"), "reader_features", readable.alias("readable")
@@ -201,10 +212,10 @@ def readable_tables(actions: DataFrame, min_version: int | None = None) -> DataF
     return t.select("table_path", "latest_version")
 
 
-def live_files(actions: DataFrame, version: int | None = None) -> DataFrame:
-    """Files live in each readable table as of ``version`` (default: each table's latest).
+def live_adds(actions: DataFrame, version: int | None = None) -> DataFrame:
+    """``table_path``, ``path`` and ``last`` (``version`` and ``add``) of the files live in each readable table.
 
-    A path is live when its last ``add``/``remove`` action up to the version
+    A path is live when its last ``add``/``remove`` action up to ``version`` (default: each table's latest)
     is an ``add``. One aggregate per ``(table_path, path)``; ``max_by`` keeps
     the whole last action without a window.
     """
@@ -221,7 +232,12 @@ def live_files(actions: DataFrame, version: int | None = None) -> DataFrame:
     last = file_actions.join(tables, "table_path", "left_semi").groupBy("table_path", "path").agg(
         F.max_by(F.struct("version", "add"), F.struct("version", "line_no")).alias("last")
     )
-    live = last.where(F.col("last.add").isNotNull())
+    return last.where(F.col("last.add").isNotNull())
+
+
+def live_files(actions: DataFrame, version: int | None = None) -> DataFrame:
+    """Files live in each readable table as of ``version`` (default: each table's latest), with logged statistics."""
+    live = live_adds(actions, version)
     stats = F.from_json(F.col("last.add.stats"), STATS_SCHEMA)
     return live.select(
         "table_path",
@@ -358,48 +374,118 @@ class UnreadableTable(ValueError):
     """A lake table whose log is incomplete or asks for features that are not supported."""
 
 
-def read_lake_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
-    """The rows of the lake table in folder ``path``, as of ``version`` (default: the latest).
+@dataclass(frozen=True)
+class LakeScan:
+    """The rows of several lake tables, each with its ``table_path``, and the :func:`integrity` of those left out."""
+
+    rows: DataFrame
+    unreadable: DataFrame
+
+
+# Spark and Hadoop write the scheme of one and the same file differently, so only the path counts.
+_SCHEME = "^[^:/]+:(//[^/]*)?"
+
+
+def _path_in_store(spark: SparkSession, path: str) -> tuple[str, str]:
+    """A path in full, and without its scheme as ``_metadata.file_path`` shows it."""
+    fs, found = _fs_path(spark, path)
+    full = fs.makeQualified(found)
+    return full.toString(), full.toUri().getRawPath()
+
 
-    Schema, partition columns, live files and partition values come from the
-    JSON commits in ``_delta_log``; data files removed by then are not read. A
-    log that misses commits (also old ones replaced by a checkpoint file), a
-    version that does not exist or an unsupported feature raises
-    :class:`UnreadableTable`.
+def read_actions(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The parsed logs of the lake tables in ``folders``, kept as they are now while others may commit.
+
+    ``table_path`` is the folder as given. A folder without a log gives no actions.
     """
-    root = path.rstrip("/")
-    lines = spark.read.text(f"{root}/_delta_log/*.json").select(
-        F.lit(root).alias("table_path"),
+    checkpoint_root(spark)
+    names = [(_path_in_store(spark, folder)[1], folder) for folder in folders]
+    logs = [f"{folder.rstrip('/')}/_delta_log" for folder in folders]
+    logs = [f"{log}/*.json" for log in logs if path_exists(spark, log)]
+    if not logs:
+        return parse_log(spark.createDataFrame([], "table_path string, file_name string, line_no long, action string"))
+    place = F.regexp_replace(F.regexp_replace("_metadata.file_path", _SCHEME, ""), "/_delta_log/[^/]*$", "")
+    lines = spark.read.text(logs).select(
+        place.alias("_folder"),
         F.col("_metadata.file_name").alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("action"),
     )
-    actions = parse_log(lines)
-    if readable_tables(actions, version).isEmpty():
-        raise UnreadableTable(f"cannot read {root} from its log")
+    named = lines.join(spark.createDataFrame(names, "_folder string, table_path string"), "_folder")
+    return parse_log(named).checkpoint()
+
+
+def scan_lake_tables(
+    spark: SparkSession, folders: list[str], version: int | None = None, columns: list[str] | None = None, start=None, end=None
+) -> LakeScan:
+    """Reads many lake tables at once, as of ``version`` (default: the latest), given only their folders.
+
+    Schema, partition columns, live files and partition values come from the JSON commits in ``_delta_log``; data
+    files removed by then are not read. All tables with the same layout are read in one scan. ``columns`` limits the
+    columns, which the tables must then share; by default all columns of the schema that they must share.
+
+    With ``start`` or ``end``, only rows with ``ts`` in ``[start, end)`` are returned, and files whose logged minimum
+    and maximum lie outside are not opened (maxima may be cut to milliseconds). Tables with an incomplete log (also
+    one replaced by a checkpoint file), without the version or with unsupported features are left out and listed.
+    """
+    actions = read_actions(spark, folders)
+    checked = spark.createDataFrame([(folder,) for folder in folders], "table_path string").join(integrity(actions), "table_path", "left")
+    known = F.coalesce("readable", F.lit(False))
     if version is not None:
+        known &= F.col("latest_version") >= version
         actions = actions.where(F.col("version") <= version)
-    place = F.struct("version", "line_no")
-    meta = actions.where(F.col("a.metaData").isNotNull()).agg(F.max_by("a.metaData", place).alias("m")).first().m
-    schema = T.StructType.fromJson(json.loads(meta.schemaString))
-    keys = list(meta.partitionColumns or [])
-    file = F.coalesce("a.add.path", "a.remove.path")
-    last = actions.where(file.isNotNull()).groupBy(file.alias("file")).agg(F.max_by("a.add", place).alias("add"))
+    unreadable = checked.where(~known)
+
+    live = live_adds(actions)
+    stats = F.from_json("last.add.stats", STATS_SCHEMA)
+    if start is not None:
+        latest = zone_less(stats["maxValues"]["ts"]) + F.expr("INTERVAL 1 MILLISECOND")
+        live = live.where(F.coalesce(latest >= ts_literal(start), F.lit(True)))
+    if end is not None:
+        live = live.where(F.coalesce(zone_less(stats["minValues"]["ts"]) < ts_literal(end), F.lit(True)))
+    metadata = actions.where(F.col("a.metaData").isNotNull()).groupBy("table_path")
+    metadata = metadata.agg(F.max_by("a.metaData", F.struct("version", "line_no")).alias("m"))
+    metadata = metadata.join(checked.where(known), "table_path", "left_semi")
+
+    layouts: dict[tuple[str, tuple[str, ...]], list[str]] = {}
+    for row in metadata.select("table_path", "m.schemaString", "m.partitionColumns").collect():
+        layout = json.dumps(json.loads(row.schemaString), sort_keys=True), tuple(row.partitionColumns or ())
+        layouts.setdefault(layout, []).append(row.table_path)
     # Spark lists the files of any scan on the driver; this is the same list.
-    live = last.where("add IS NOT NULL").select("file", "add.partitionValues").collect()
-    if not live:
-        return spark.createDataFrame([], schema)
-    fs, _ = _fs_path(spark, root)
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    files = [(fs.makeQualified(new_path(f"{root}/{unquote(r.file)}")), r.partitionValues) for r in live]
-    stored = T.StructType([f for f in schema.fields if f.name not in keys])
-    rows = spark.read.schema(stored).parquet(*[p.toString() for p, _ in files])
-    if not keys:
-        return rows
-    values = spark.createDataFrame([(p.toUri().getRawPath(), v) for p, v in files], "_file string, _values map<string,string>")
-    # Spark and Hadoop write the scheme of one and the same file differently, so only the path counts.
-    place_in_store = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
-    rows = rows.withColumn("_file", place_in_store).join(values, "_file")
-    return rows.select(
-        *[F.col("_values")[f.name].cast(f.dataType).alias(f.name) if f.name in keys else F.col(f.name) for f in schema.fields]
-    )
+    files: dict[str, list[tuple[str, str, str, dict]]] = {}
+    for row in live.select("table_path", "path", "last.add.partitionValues").collect():
+        full, shown = _path_in_store(spark, f"{row.table_path.rstrip('/')}/{unquote(row.path)}")
+        files.setdefault(row.table_path, []).append((full, shown, row.table_path, row.partitionValues))
+
+    scans = []
+    for (schema, keys), tables in sorted(layouts.items()):
+        schema = T.StructType.fromJson(json.loads(schema))
+        held = [file for table in tables for file in files.get(table, ())]
+        fields = schema.fields if columns is None else [schema[name] for name in columns]
+        if not held:
+            scans.append(spark.createDataFrame([], T.StructType([T.StructField("table_path", T.StringType()), *fields])))
+            continue
+        stored = T.StructType([field for field in schema.fields if field.name not in keys])
+        rows = spark.read.schema(stored).parquet(*[full for full, *_ in held])
+        rows = rows.withColumn("_file", F.regexp_replace("_metadata.file_path", _SCHEME, ""))
+        named = spark.createDataFrame([file[1:] for file in held], "_file string, table_path string, _values map<string,string>")
+        typed = [F.col("_values")[f.name].cast(f.dataType).alias(f.name) if f.name in keys else F.col(f.name) for f in fields]
+        scans.append(rows.join(named, "_file").select("table_path", *typed))
+    if not scans:
+        fields = T.StructType([f for f in OBSERVATION_SCHEMA.fields if columns is None or f.name in columns])
+        scans.append(spark.createDataFrame([], fields).select(F.lit("").alias("table_path"), "*"))
+    if len({scan.schema.simpleString() for scan in scans}) > 1:
+        raise ValueError(f"the tables differ in their columns: {[scan.columns for scan in scans]}")
+    rows = reduce(DataFrame.unionByName, scans)
+    return LakeScan(rows if start is None and end is None else rows.where(ts_in_range("ts", start, end)), unreadable)
+
+
+def read_lake_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The rows of the lake table in folder ``path``, as of ``version`` (default: the latest).
+
+    See :func:`scan_lake_tables`; a table that it would leave out raises :class:`UnreadableTable`.
+    """
+    scan = scan_lake_tables(spark, [path], version)
+    if not scan.unreadable.isEmpty():
+        raise UnreadableTable(f"cannot read {path} from its log")
+    return scan.rows.drop("table_path")
