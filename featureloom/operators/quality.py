@@ -64,3 +64,40 @@ def multiset_diff(
         *cols,
         F.abs("_d").cast("long").alias("n"),
     )
+
+
+def keyed_diff(
+    actual: DataFrame, expected: DataFrame, keys: Sequence[str], tolerances: dict[str, float | None]
+) -> DataFrame:
+    """Keys on which two tables disagree, with the values of both sides.
+
+    ``tolerances`` names the compared columns. Values agree when they are equal, NULL with NULL and NaN with NaN; a
+    number also counts as agreeing if it is at most its tolerance times the expected value away. Returns the keys
+    (NULL being a key like any other), ``status`` and, for each column ``c``, ``actual_c`` and ``expected_c``. The
+    status is ``repeated`` where ``actual`` has several rows of a key (its values are then NULL), else ``missing``
+    where only ``expected`` has it, ``extra`` where only ``actual`` has it, else ``differs``. ``expected`` has one row
+    for each key.
+    """
+    one = actual.groupBy(*keys).agg(F.count("*").alias("_rows"), *[F.any_value(c).alias(f"actual_{c}") for c in tolerances])
+    want = expected.select(*[F.col(k).alias(f"_{k}") for k in keys], *[F.col(c).alias(f"expected_{c}") for c in tolerances], F.lit(True).alias("_wanted"))
+    same_key = [one[k].eqNullSafe(want[f"_{k}"]) for k in keys]
+    agree = F.lit(True)
+    for name, tolerance in tolerances.items():
+        a, b = F.col(f"actual_{name}"), F.col(f"expected_{name}")
+        equal = a.eqNullSafe(b)
+        if tolerance is not None:
+            equal |= F.coalesce(F.abs(a - b) <= F.abs(b) * tolerance, F.lit(False))
+        agree &= equal
+    status = (
+        F.when(F.col("_rows") > 1, "repeated")
+        .when(F.col("_rows").isNull(), "missing")
+        .when(F.col("_wanted").isNull(), "extra")
+        .when(~agree, "differs")
+    )
+    compared = one.join(want, same_key, "full_outer").withColumn("status", status).where("status IS NOT NULL")
+    values = [
+        column
+        for name in tolerances
+        for column in (F.when(F.col("status") != "repeated", F.col(f"actual_{name}")).alias(f"actual_{name}"), f"expected_{name}")
+    ]
+    return compared.select(*[F.when(F.col("_rows").isNull(), F.col(f"_{k}")).otherwise(F.col(k)).alias(k) for k in keys], "status", *values)

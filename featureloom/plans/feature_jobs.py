@@ -21,6 +21,7 @@ from featureloom.operators import features as feat
 from featureloom.operators.quality import grain_violations, multiset_diff, negative_part_rows
 from featureloom.plans.jobs_common import COST_DROPS, RETENTION_DROPS, drops_of, read_input
 from featureloom.plans.silver import silver_view
+from featureloom.plans.store import FeatureStore
 from featureloom.schemas import GOLD_SCHEMA, TRAINING_SCHEMA
 from featureloom.session import work_dir
 
@@ -37,16 +38,35 @@ def silver_2(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver_view(drops_of(spark, source_dir, COST_DROPS))
 
 
-def feature_retention(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    """Feature 1 over ``[start, end)`` (default all time), negative parts kept."""
+def retention_rows(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Feature 1 over ``[start, end)`` (default all time), negative parts kept; nothing is written."""
     return feat.retention_of_drops(drops_of(spark, source_dir, RETENTION_DROPS), start, end)
 
 
-def feature_cost_spread(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    """Feature 2 over ``[start, end)`` (default all time), for ``part < 4``."""
+def spread_rows(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Feature 2 over ``[start, end)`` (default all time), for ``part < 4``; nothing is written."""
     return feat.cost_spread_of_drops(drops_of(spark, source_dir, COST_DROPS), start, end)
 
 
+def feature_retention(
+    spark: SparkSession, source_dir: str, start=None, end=None, store: FeatureStore | None = None, env: str = "dev"
+) -> DataFrame:
+    """Writes feature 1 over ``[start, end)`` (default all time) to its feature table and returns the range's rows.
+
+    ``store`` is a new one unless given. Only the range is replaced. Rows with a negative part are reported and kept.
+    """
+    store = store or FeatureStore(work_dir(spark, "store"))
+    return store.write_range(spark, env, "mean_cust_retention", retention_rows(spark, source_dir, start, end), start, end)
+
+
+def feature_cost_spread(
+    spark: SparkSession, source_dir: str, start=None, end=None, store: FeatureStore | None = None, env: str = "dev"
+) -> DataFrame:
+    """Writes feature 2 over ``[start, end)``, for ``part < 4``, as :func:`feature_retention` does feature 1."""
+    store = store or FeatureStore(work_dir(spark, "store"))
+    return store.write_range(spark, env, "cust_cost_spread", spread_rows(spark, source_dir, start, end), start, end)
+
+
 def training_set(
     spark: SparkSession,
     source_dir: str,
@@ -59,8 +79,8 @@ def training_set(
 ) -> DataFrame:
     """The labelled training table for ``start <= ts <= end``: ``(part INT, ts, prediction)``."""
     return feat.training_rows(
-        feature_retention(spark, source_dir),
-        feature_cost_spread(spark, source_dir),
+        retention_rows(spark, source_dir),
+        spread_rows(spark, source_dir),
         start,
         end,
         multiplier,
@@ -77,8 +97,8 @@ def latest_features(spark: SparkSession, source_dir: str) -> DataFrame:
         known = rows.where(F.col("part").isNotNull() & F.col(name).isNotNull())
         return known.groupBy("part").agg(F.max_by(name, "ts").alias(name), F.max("ts").alias(ts_name))
 
-    retention = newest(feature_retention(spark, source_dir), "mean_cust_retention", "retention_ts")
-    spread = newest(feature_cost_spread(spark, source_dir), "cust_cost_spread", "spread_ts")
+    retention = newest(retention_rows(spark, source_dir), "mean_cust_retention", "retention_ts")
+    spread = newest(spread_rows(spark, source_dir), "cust_cost_spread", "spread_ts")
     target = work_dir(spark, "serving")
     rows = retention.join(spread, "part", "full")
     rows.write.parquet(target)
@@ -110,7 +130,7 @@ def conform_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_coverage(spark: SparkSession, source_dir: str, start=RUN_START, end=RUN_END) -> DataFrame:
     """Feature keys inside the window that the training join drops."""
     return feat.join_coverage(
-        feature_retention(spark, source_dir), feature_cost_spread(spark, source_dir), start, end
+        retention_rows(spark, source_dir), spread_rows(spark, source_dir), start, end
     )
 
 
@@ -128,8 +148,8 @@ def threshold_sweep(
 
 def audit_violations(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
     """Rows of either feature over ``[start, end)`` with a negative ``part``; empty means the audit passes."""
-    r = negative_part_rows(feature_retention(spark, source_dir, start, end), "mean_cust_retention", "mean_cust_retention")
-    s = negative_part_rows(feature_cost_spread(spark, source_dir, start, end), "cust_cost_spread", "cust_cost_spread")
+    r = negative_part_rows(retention_rows(spark, source_dir, start, end), "mean_cust_retention", "mean_cust_retention")
+    s = negative_part_rows(spread_rows(spark, source_dir, start, end), "cust_cost_spread", "cust_cost_spread")
     return r.unionByName(s)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from featureloom.operators import features as feat
 from featureloom.plans import pipeline as pl
 from featureloom.plans import silver
-from featureloom.plans.feature_jobs import feature_retention
+from featureloom.plans.feature_jobs import retention_rows
 from featureloom.plans.jobs_common import COST_DROPS, RETENTION_DROPS, drops_of
 from featureloom.plans.models import ModelContext, PythonModel, SqlModel, map_batches, run_python_model, run_sql_model
 from featureloom.plans.store import FeatureStore, audit_negative_parts, dates_overlapping
@@ -151,7 +151,7 @@ def add_mean_retention(batch: pa.RecordBatch) -> pa.RecordBatch:
 def frame_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feature 1 rows transformed batch by batch by user code on the executors, stored and read back."""
     target = work_dir(spark, "batches")
-    out = map_batches(feature_retention(spark, source_dir), add_mean_retention, BATCH_OUTPUT)
+    out = map_batches(retention_rows(spark, source_dir), add_mean_retention, BATCH_OUTPUT)
     create_table(out, target, partition_by=())
     return spark.read.schema(BATCH_OUTPUT).parquet(target)
 

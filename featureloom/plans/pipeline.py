@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 from featureloom.operators import features as feat
 from featureloom.operators import intervals as iv
+from featureloom.operators.features import FEATURE_KEY
+from featureloom.operators.totals import TOTALS_SCHEMA, add_drops, key_features
 from featureloom.plans import silver
 from featureloom.plans.store import (
     MODEL_SCHEMAS,
@@ -91,11 +93,13 @@ def read_silver(
     return read_table(spark, store.silver_path(env, table), OBSERVATION_SCHEMA, dates)
 
 
-def feature_rows(spark: SparkSession, store: FeatureStore, env: str, model: str, lo, hi) -> DataFrame:
-    """One feature over ``[lo, hi)`` from its stored silver."""
+def feature_rows(
+    spark: SparkSession, store: FeatureStore, env: str, model: str, lo, hi, dates: Sequence[dt.date] | None = None
+) -> DataFrame:
+    """One feature over ``[lo, hi)`` from its stored silver, limited to ``dates`` if given."""
     # The window's dates prune the silver scan to their partitions; the time
     # filter then trims the first and last date.
-    dates = dates_overlapping(lo, hi)
+    dates = dates_overlapping(lo, hi) if dates is None else dates
     if model == RETENTION:
         return feat.retention_feature(read_silver(spark, store, env, SILVER_1, dates), lo, hi)
     if model == SPREAD:
@@ -218,6 +222,26 @@ def restate_dates(spark: SparkSession, store: FeatureStore, env: str, model: str
     replace_dates(spark, store.model_path(env, model), schema, with_date(feature), days, check)
 
 
+def read_totals(spark: SparkSession, store: FeatureStore, env: str, model: str, dates: Sequence[dt.date] | None = None) -> DataFrame:
+    """A feature's stored totals (see :mod:`featureloom.operators.totals`); none before the first drop."""
+    path = store.totals_path(env, model)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return read_table(spark, path, TOTALS_SCHEMA, dates)
+
+
+def update_feature_totals(spark: SparkSession, store: FeatureStore, env: str, model: str, drops: DataFrame) -> list:
+    """Adds drops to a feature's totals, then rewrites the feature on the dates that they touch; returns these dates.
+
+    May be repeated with the same drops, also after a stop between the two writes.
+    """
+    dates = add_drops(spark, store.totals_path(env, model), drops)
+    if dates:
+        rows = key_features(read_totals(spark, store, env, model, dates)).select(*FEATURE_KEY, F.col("value").alias(model))
+        replace_dates(spark, store.model_path(env, model), MODEL_SCHEMAS[model], with_date(rows), dates)
+    return dates
+
+
 def backfill(
     spark: SparkSession,
     store: FeatureStore,
@@ -264,13 +288,12 @@ def run_models(
     # A few small rows: the batches that the hours between two dates make.
     plan = iv.batches(hours).orderBy("model", "batch_no").select("model", "batch_start", "batch_end").collect()
     built = {m: [(b.batch_start, b.batch_end) for b in plan if b.model == m] for m in models}
-    writes = [
-        ModelWrite(
-            m, feature_rows(spark, store, env, m, built[m][0][0], built[m][-1][1]), built[m], audit_negative_parts(m, m)
-        )
-        for m in (RETENTION, SPREAD)
-        if built[m]
-    ]
+    writes = []
+    for m in (RETENTION, SPREAD):
+        if built[m]:
+            dates = sorted({day for window in built[m] for day in dates_overlapping(*window)})
+            rows = feature_rows(spark, store, env, m, built[m][0][0], built[m][-1][1], dates)
+            writes.append(ModelWrite(m, rows, built[m], audit_negative_parts(m, m)))
     store.write_together(spark, env, writes)
     for m in (RETENTION, SPREAD):
         if built[m]:

@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureloom.functions import ts_in_range, ts_literal
+from featureloom.functions import ts_between, ts_literal
 from featureloom.operators import features as feat
+from featureloom.operators.quality import keyed_diff
+from featureloom.operators.totals import key_features
 from featureloom.plans import pipeline as pl
 from featureloom.plans import silver
 from featureloom.plans.feature_jobs import RUN_END, RUN_START, training_set
+from featureloom.plans.feature_sql import BOTH_FEATURES, LABEL_EXPR, MEAN_EXPR, RETENTION_CTE, SILVER_CTE, SPREAD_CTE, WINDOW
 from featureloom.plans.interval_jobs import run_bounds
 from featureloom.plans.jobs_common import COST_DROPS, PROJECT_END, PROJECT_START, RETENTION_DROPS, drops_of, read_input
-from featureloom.plans.store import FeatureStore
+from featureloom.plans.store import FeatureStore, within
 from featureloom.schemas import FINISHED_INTERVALS_SCHEMA, GOLD_SCHEMA, RETENTION_SCHEMA
 from featureloom.session import work_dir
 from featureloom.sources.tables import create_table, path_exists, read_table, with_date
@@ -132,12 +134,9 @@ def run_models(
     built = pl.run_models(spark, store, env, lo, hi, restate)
     parts = []
     for model in (pl.RETENTION, pl.SPREAD, pl.TRAIN):
-        inside = reduce(or_, (ts_in_range("ts", *window) for window in built[model]), F.lit(False))
         value, label = (F.lit(None), F.col("prediction")) if model == pl.TRAIN else (F.col(model), F.lit(None))
         parts.append(
-            store.read_model(spark, env, model)
-            .where(inside)
-            .select(
+            within(store.read_model(spark, env, model), built[model]).select(
                 F.lit(model).alias("model"),
                 F.col("part").cast("bigint").alias("part"),
                 "ts",
@@ -159,6 +158,48 @@ def publish_gold(
     return read_table(spark, gold, GOLD_SCHEMA)
 
 
+def gold_reconciliation(
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: str = "2024-11-20 00:00:00",
+    retention_tolerance: float = 0.01,
+    spread_tolerance: float = 0.01,
+) -> DataFrame:
+    """Published gold, as of the drops landed before ``cutoff``, against a rebuild from all drops.
+
+    One row for each key of the default window on which they disagree beyond the tolerances.
+    """
+    gold = work_dir(spark, "gold") + "/train"
+    create_table(with_date(read_input(spark, source_dir, "gold_training", GOLD_SCHEMA)), gold)
+    early = [silver.drops_landed(drops, end=cutoff) for drops in _drops(spark, source_dir)]
+    features = feat.retention_of_drops(early[0]), feat.cost_spread_of_drops(early[1])
+    pl.publish_gold(spark, feat.training_rows(*features, RUN_START, RUN_END, keep_features=True), gold, "prod")
+    published = read_table(spark, gold, GOLD_SCHEMA).where(ts_between("ts", RUN_START, RUN_END))
+    fresh = training_set(spark, source_dir, keep_features=True)
+    tolerances = {"mean_cust_retention": retention_tolerance, "cust_cost_spread": spread_tolerance, "prediction": None}
+    found = keyed_diff(published, fresh, ["part", "ts"], tolerances)
+    names = {"mean_cust_retention": "retention", "cust_cost_spread": "spread", "prediction": "prediction"}
+    columns = [F.col(f"{side}_{c}").alias(f"{to}_{n}") for c, n in names.items() for side, to in (("actual", "gold"), ("expected", "fresh"))]
+    return found.select("part", "ts", "status", *columns)
+
+
+def feature_totals(spark: SparkSession, source_dir: str, cutoff: str = "2024-12-01 00:00:00") -> DataFrame:
+    """Both features kept from stored totals: built from the drops before ``cutoff``, then updated with the later ones.
+
+    An update reads the new drops and the totals of the dates that they touch, and rewrites both features there.
+    Returns the totals afterwards.
+    """
+    store, env = _new_store(spark), "dev"
+    retention, cost = _drops(spark, source_dir)
+    parts = []
+    for model, drops in ((pl.RETENTION, retention), (pl.SPREAD, cost.where(F.col("part") < feat.COST_PART_LIMIT))):
+        for batch in (silver.drops_landed(drops, end=cutoff), silver.drops_landed(drops, start=cutoff)):
+            pl.update_feature_totals(spark, store, env, model, batch)
+        rows = key_features(pl.read_totals(spark, store, env, model))
+        parts.append(rows.select(F.lit(model).alias("feature"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
 def publish_window(
     spark: SparkSession, source_dir: str, env: str = "prod", windows=DEFAULT_PUBLISH_WINDOWS
 ) -> DataFrame:
@@ -316,3 +357,59 @@ SELECT part, ts, mean_cust_retention AS value FROM retention
 WHERE ts BETWEEN TIMESTAMP '2024-11-02 00:00:00' AND TIMESTAMP '2024-11-30 23:59:59.999999'
 """
 )
+
+_EARLY_FEATURES = (
+    SILVER_CTE.format(t="early_retention")
+    + ","
+    + SILVER_CTE.format(t="early_cost")
+    + ","
+    + RETENTION_CTE.replace("retention AS", "early_mean AS").replace("silver_retention_drops", "silver_early_retention")
+    + ","
+    + SPREAD_CTE.replace("spread AS", "early_spread AS").replace("silver_cost_drops", "silver_early_cost")
+)
+
+GOLD_RECONCILIATION_SQL = f"""
+{BOTH_FEATURES},
+early_retention AS (SELECT * FROM retention_drops WHERE landed_at < TIMESTAMP '2024-11-20 00:00:00'),
+early_cost AS (SELECT * FROM cost_drops WHERE landed_at < TIMESTAMP '2024-11-20 00:00:00'),
+{_EARLY_FEATURES},
+fresh AS (
+    SELECT part, ts, mean_cust_retention AS r, cust_cost_spread AS s, {LABEL_EXPR.format(m=5.0, lo=1.0, hi=5.0)} AS p
+    FROM retention JOIN spread USING (part, ts) WHERE {WINDOW}
+),
+source AS (
+    SELECT part, ts, mean_cust_retention AS r, cust_cost_spread AS s, {LABEL_EXPR.format(m=5.0, lo=1.0, hi=5.0)} AS p
+    FROM early_mean JOIN early_spread USING (part, ts) WHERE {WINDOW}
+),
+gold AS (
+    SELECT * FROM source UNION ALL
+    SELECT part, ts, mean_cust_retention, cust_cost_spread, prediction FROM gold_training g
+    WHERE {WINDOW} AND NOT EXISTS (SELECT 1 FROM source s WHERE s.part = g.part AND s.ts = g.ts)
+),
+one AS (SELECT part, ts, COUNT(*) AS n, any_value(r) AS r, any_value(s) AS s, any_value(p) AS p FROM gold GROUP BY part, ts),
+compared AS (
+    SELECT part, ts,
+           CASE WHEN g.n > 1 THEN 'repeated' WHEN g.n IS NULL THEN 'missing' WHEN f.p IS NULL THEN 'extra'
+                WHEN g.p <> f.p OR NOT (g.r IS NOT DISTINCT FROM f.r OR coalesce(abs(g.r - f.r) <= 0.01 * f.r, false))
+                     OR NOT (g.s IS NOT DISTINCT FROM f.s OR coalesce(abs(g.s - f.s) <= 0.01 * f.s, false))
+                THEN 'differs' END AS status,
+           g.r AS gr, f.r AS fr, g.s AS gs, f.s AS fs, g.p AS gp, f.p AS fp
+    FROM one g FULL JOIN fresh f USING (part, ts)
+)
+SELECT part, ts, status, CASE WHEN status <> 'repeated' THEN gr END AS gold_retention, fr AS fresh_retention,
+       CASE WHEN status <> 'repeated' THEN gs END AS gold_spread, fs AS fresh_spread,
+       CASE WHEN status <> 'repeated' THEN gp END AS gold_prediction, fp AS fresh_prediction
+FROM compared WHERE status IS NOT NULL
+"""
+
+_TOTALS = f"""COUNT(*) AS n_rows, COUNT(value) AS n_values, CAST(SUM(value) AS DECIMAL(38, 1)) AS total,
+       ({MEAN_EXPR}) * ({MEAN_EXPR}) AS value"""
+
+FEATURE_TOTALS_SQL = f"""
+{BOTH_FEATURES}
+SELECT 'mean_cust_retention' AS feature, part, ts, {_TOTALS}
+FROM silver_retention_drops WHERE ts IS NOT NULL GROUP BY part, ts
+UNION ALL
+SELECT 'cust_cost_spread', part, ts, {_TOTALS}
+FROM silver_cost_drops WHERE ts IS NOT NULL AND part < 4 GROUP BY part, ts
+"""

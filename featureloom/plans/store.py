@@ -4,6 +4,7 @@ A store is one root folder::
 
     <root>/<env>/silver/<table>        date-partitioned observations
     <root>/<env>/models/<model>        date-partitioned model outputs
+    <root>/<env>/totals/<model>        date-partitioned totals that a feature is kept from
     <root>/<env>/finished_intervals    append-only record of finished intervals
     <root>/gold/<model>                published copies (production only)
 
@@ -17,6 +18,7 @@ so an interrupted run is simply redone.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -29,7 +31,18 @@ from pyspark.sql import types as T
 from featureloom.functions import ts_in_range
 from featureloom.operators.quality import AuditFailed, negative_part_rows
 from featureloom.schemas import COST_SPREAD_SCHEMA, FINISHED_INTERVALS_SCHEMA, RETENTION_SCHEMA, TRAINING_SCHEMA
-from featureloom.sources.tables import PARTITION_COL, path_exists, prepare_dates, read_table, replace_dates, with_date
+from featureloom.sources.tables import (
+    PARTITION_COL,
+    distinct_dates,
+    file_dates,
+    path_exists,
+    prepare_dates,
+    read_table,
+    replace_dates,
+    with_date,
+)
+
+log = logging.getLogger(__name__)
 
 ENVIRONMENTS = ("dev", "staging", "prod")
 PRODUCTION = "prod"
@@ -70,6 +83,42 @@ def audit_negative_parts(model: str, value_col: str) -> Callable[[DataFrame], No
     return check
 
 
+def report_negative_parts(model: str, value_col: str) -> Callable[[DataFrame], None]:
+    """An audit that logs how many staged rows have ``part < 0``, with examples, and lets them pass."""
+
+    def check(rows: DataFrame) -> None:
+        bad = negative_part_rows(rows, model, value_col)
+        found = bad.count()
+        if found:
+            log.warning("%s: %d rows with part < 0, e.g. %s", model, found, bad.limit(3).collect())
+
+    return check
+
+
+FEW_WINDOWS = 50
+"""Up to so many windows are tested by a condition, more by a join with their dates."""
+
+
+def within(rows: DataFrame, windows: list[tuple], keep: bool = True) -> DataFrame:
+    """The rows with ``ts`` in one of the half-open windows, or, with ``keep=False``, all others.
+
+    Windows that touch or overlap count as one. Ten years of scattered hours are some 90,000 windows.
+    """
+    spans: list[list[dt.datetime]] = []
+    for start, end in sorted((_as_datetime(a), _as_datetime(b)) for a, b in windows):
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], end)
+        elif start < end:
+            spans.append([start, end])
+    if len(spans) <= FEW_WINDOWS:
+        inside = reduce(or_, (ts_in_range("ts", *span) for span in spans), F.lit(False))
+        return rows.where(inside if keep else ~inside)
+    days = [(day, *span) for span in spans for day in dates_overlapping(*span)]
+    known = rows.sparkSession.createDataFrame(days, "_day date, _from timestamp_ntz, _to timestamp_ntz")
+    inside = (F.to_date("ts") == F.col("_day")) & (F.col("ts") >= F.col("_from")) & (F.col("ts") < F.col("_to"))
+    return rows.join(known, inside, "left_semi" if keep else "left_anti")
+
+
 @dataclass(frozen=True)
 class ModelWrite:
     """New rows of a model for some half-open windows, and the audit they must pass."""
@@ -100,6 +149,9 @@ class FeatureStore:
             raise KeyError(f"invalid model name {model!r}")
         return f"{self.env_root(env)}/models/{model}"
 
+    def totals_path(self, env: str, model: str) -> str:
+        return f"{self.env_root(env)}/totals/{model}"
+
     def intervals_path(self, env: str) -> str:
         return f"{self.env_root(env)}/finished_intervals"
 
@@ -141,6 +193,23 @@ class FeatureStore:
         self.write_together(spark, env, [ModelWrite(model, rows, [(start, end)], audit, schema)])
         return dates_overlapping(start, end)
 
+    def write_range(self, spark: SparkSession, env: str, model: str, rows: DataFrame, start=None, end=None) -> DataFrame:
+        """Replaces the range ``[start, end)`` of a feature table, either bound optional; returns the range as stored.
+
+        Rows with a negative part are reported before the table changes, but do not stop the write.
+        """
+        path = self.model_path(env, model)
+        if start is None or end is None:
+            dates = distinct_dates(with_date(rows))
+            dates += file_dates(read_table(spark, path, MODEL_SCHEMAS[model])) if path_exists(spark, path) else []
+            dates = [day for day in dates if day is not None] or [dt.date(1970, 1, 1)]
+            last = _as_datetime(max(dates)) + dt.timedelta(days=1)
+            window = (min(dates) if start is None else start, last if end is None else end)
+        else:
+            window = (start, end)
+        self.write_window(spark, env, model, rows, *window, report_negative_parts(model, model))
+        return self.read_model(spark, env, model, *window)
+
     def write_together(self, spark: SparkSession, env: str, writes: list[ModelWrite]) -> None:
         """Replaces the windows of several models, but only after the new rows of all of them passed their audits."""
         staged = []
@@ -151,14 +220,13 @@ class FeatureStore:
                     continue
                 schema = write.schema or MODEL_SCHEMAS[write.model]
                 path = self.model_path(env, write.model)
-                inside = reduce(or_, (ts_in_range("ts", *window) for window in write.windows))
-                fresh = write.rows.where(inside).select(*schema.fieldNames())
+                fresh = within(write.rows, write.windows).select(*schema.fieldNames())
                 if path_exists(spark, path):
-                    fresh = fresh.unionByName(read_table(spark, path, schema, dates).where(~inside))
-                staged.append((prepare_dates(spark, path, schema, with_date(fresh), dates), write.audit, inside))
-            for new, audit, inside in staged:
+                    fresh = fresh.unionByName(within(read_table(spark, path, schema, dates), write.windows, keep=False))
+                staged.append((prepare_dates(spark, path, schema, with_date(fresh), dates), write.audit, write.windows))
+            for new, audit, windows in staged:
                 if audit is not None:
-                    audit(new.rows(spark).where(inside))
+                    audit(within(new.rows(spark), windows))
             for new, _, _ in staged:
                 new.apply(spark)
         finally:
@@ -228,4 +296,6 @@ __all__ = [
     "audit_negative_parts",
     "dates_overlapping",
     "replace_rows_by_key",
+    "report_negative_parts",
+    "within",
 ]

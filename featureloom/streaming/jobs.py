@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featureloom.plans import silver
 from featureloom.plans.jobs_common import RETENTION_DROPS, drops_of
@@ -54,3 +57,27 @@ def stream_feature_refresh(spark: SparkSession, source_dir: str, max_files_per_t
     writer = DropBatchWriter(paths["silver"], paths["work"], feature_path=paths["feature"])
     run_until_drained(spark, paths["landing"], writer, paths["checkpoint"], max_files_per_trigger)
     return read_table(spark, paths["feature"], RETENTION_SCHEMA)
+
+
+def stream_late_order(
+    spark: SparkSession,
+    source_dir: str,
+    deliveries: Sequence[tuple] | None = None,
+    max_files_per_trigger: int = 64,
+) -> DataFrame:
+    """Silver after drops reached the landing area out of landing order.
+
+    ``deliveries`` lists half-open ranges of ``landed_at`` in the order in which their drops arrive; by default the
+    landing days in four parts, the latest first. Every delivery is ingested before the next one arrives.
+    """
+    paths = _layout(spark)
+    drops = drops_of(spark, source_dir, RETENTION_DROPS)
+    if deliveries is None:
+        days = [row.day for row in drops.select(F.to_date("landed_at").alias("day")).distinct().orderBy("day").collect()]
+        starts = days[:: max(1, -(-len(days) // 4))]
+        deliveries = list(zip(starts, [*starts[1:], None], strict=True))[::-1]
+    writer = DropBatchWriter(paths["silver"], paths["work"])
+    for start, end in deliveries:
+        export_drops(silver.drops_landed(drops, start, end), paths["landing"])
+        run_until_drained(spark, paths["landing"], writer, paths["checkpoint"], max_files_per_trigger)
+    return silver.read_silver(spark, paths["silver"])
