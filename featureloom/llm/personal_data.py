@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,15 @@ from pyspark.sql import DataFrame
 from featureloom.llm.text import document_rows, original_id, slices
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Possessive runs keep the search linear on texts without blanks. An address is looked for at the end of a run.
+LOCAL = re.compile(r"[A-Za-z0-9._%+-]++")
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 MARKED = re.compile(r"[0-9@]")
-CHUNKS = re.compile(r"\S*[0-9@]\S*")
+CHUNKS = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 OUTER = ".,;:!?\"'<>[]{}"
 LONGEST = 5  # chunks in an entity
 EXAMPLES = 600
@@ -40,12 +44,28 @@ def digits_of(text: str) -> str:
     return "".join(re.findall("[0-9]", text))
 
 
+def fits_byte(part: str) -> bool:
+    """Whether a run of decimal digits, of any length, is at most 255."""
+    part = part.lstrip("0")
+    return len(part) <= 3 and int(part or 0) <= 255
+
+
+def emails(text: str) -> Iterator[tuple[str, int, int]]:
+    """Mail addresses from left to right; one never begins inside the one before."""
+    end = 0
+    for run in LOCAL.finditer(text):
+        start = max(run.start(), end)
+        if start < run.end() and text.startswith("@", run.end()) and (domain := DOMAIN.match(text, run.end())):
+            end = domain.end()
+            yield "email", start, end
+
+
 def strict_spans(text: str) -> list[tuple[str, int, int]]:
     """Matches of the strict patterns, leftmost and not overlapping within each kind; those that fail a check are dropped."""
     if not MARKED.search(text):
         return []
-    found = [("email", *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(int(part) <= 255 for part in m[0].split("."))]
+    found = list(emails(text)) if "@" in text else []
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(map(fits_byte, m[0].split(".")))]
     found += [("card", *m.span()) for m in CARD.finditer(text) if 13 <= len(d := digits_of(m[0])) <= 19 and passes_luhn(d)]
     return found + [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(digits_of(m[0])) <= 15]
 
@@ -61,7 +81,7 @@ def features(span: str, before: str, chunks: int) -> np.ndarray:
         "@" in span,
         re.fullmatch(r"[\w.%+-]+@[\w-]+(\.[\w-]+)*\.[^\W\d_]{2,}", span) is not None,
         letters,
-        len(parts) == 4 and all(part.isdecimal() and int(part) <= 255 for part in parts),
+        len(parts) == 4 and all(part.isdecimal() and fits_byte(part) for part in parts),
         *(low <= len(digits) <= high for low, high in ((0, 6), (7, 8), (9, 11), (12, 12), (13, 15), (16, 19))),
         len(digits) > 19,
         13 <= len(digits) <= 19 and passes_luhn(digits),
@@ -196,13 +216,14 @@ def personal_spans(text: str, field: SpanField) -> list[tuple[str, int, int]]:
             else:
                 runs.append([m.span()])
         strict = sorted((start, end) for _, start, end in found)
+        starts, reach = [start for start, _ in strict], [0, *accumulate((end for _, end in strict), max)]
         for run in runs:
             for i, j, kind in field.best(field.table(text, run)):
                 if kind:
                     start, end = run[i][0], run[j - 1][1]
                     start += len(text[start:end]) - len(text[start:end].lstrip(OUTER))
                     end = start + len(text[start:end].rstrip(OUTER))
-                    if not any(low < end and start < high for low, high in strict):
+                    if reach[bisect_left(starts, end)] <= start:  # no strict match overlaps it
                         found.append((KINDS[kind - 1], start, end))
     return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
 
