@@ -25,6 +25,7 @@ from featureloom.llm.text import Names, covered, document_rows, listed, lists, m
 
 WINDOW = 50
 ROUNDS = 16
+SPARE_BITS = np.uint64(16)  # border names shuffle smaller; two that meet by chance have their windows compared whole
 
 
 def filed_windows(names: np.ndarray, firsts: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -51,7 +52,7 @@ def filed_windows(names: np.ndarray, firsts: np.ndarray, window: int) -> Iterato
         useful = inner & (low <= high)
         if not useful.any():
             break
-        levels.append((mixed(before * np.uint64(3) + after)[useful], low[useful], high[useful]))
+        levels.append((mixed(before * np.uint64(3) + after)[useful] >> SPARE_BITS, low[useful], high[useful]))
         melts = (before == after) | ((before & np.uint64(1)) < (after & np.uint64(1)))
         stays = np.concatenate(([True], ~(melts & inner), [True]))
         left[0], right[-1] = -1, n + 1  # that a text ends here depends on what lies outside it
