@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import json
 import logging
+import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +16,8 @@ from featureloom.sources.tables import _fs_path, clustered
 
 log = logging.getLogger(__name__)
 
+FOOTERS_AT_ONCE = 32
+
 DROP_FOLDER_COL = "drop"
 """Partition column of the landing area: one ``drop=<drop_id>`` folder per drop."""
 
@@ -45,48 +47,44 @@ def list_parquet_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(files)
 
 
-def _arrow_matches(field, spark_type: T.DataType) -> bool:
-    import pyarrow as pa
-
-    t = field.type
+def _stored_as(spark_type: T.DataType) -> str:
+    """A pattern for how a Parquet footer describes a column of a type, after ``optional`` or ``required``."""
     if isinstance(spark_type, T.LongType):
-        return pa.types.is_int64(t)
+        return r"int64 {name}( \(INTEGER\(64,true\)\))?"
     if isinstance(spark_type, T.TimestampNTZType):
-        return pa.types.is_timestamp(t) and t.tz is None and t.unit in ("ms", "us")
+        return r"int64 {name} \(TIMESTAMP\((MILLIS|MICROS),false\)\)"
     if isinstance(spark_type, T.DecimalType):
-        return pa.types.is_decimal(t) and t.precision == spark_type.precision and t.scale == spark_type.scale
+        return rf".* {{name}} \(DECIMAL\({spark_type.precision},{spark_type.scale}\)\)"
     if isinstance(spark_type, T.DoubleType):
-        return pa.types.is_float64(t)
+        return r"double {name}"
     if isinstance(spark_type, T.StringType):
-        return pa.types.is_string(t) or pa.types.is_large_string(t)
-    return False
-
-
-def _footer_problems(paths: pd.Series, schema_json: str) -> pd.DataFrame:
-    """For each file, what differs from the schema (``None``: nothing) and its number of rows."""
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    schema = T.StructType.fromJson(json.loads(schema_json))
-    out = []
-    for p in paths:
-        try:
-            fs, local = pafs.FileSystem.from_uri(p)
-            with fs.open_input_file(local) as fh:
-                footer = pq.ParquetFile(fh)
-                found, n_rows = footer.schema_arrow, footer.metadata.num_rows
-        except Exception as exc:  # unreadable footer: the file is rejected
-            out.append((f"unreadable: {exc}", 0))
-            continue
-        names = found.names
-        problems = []
-        for f in schema.fields:
-            if f.name not in names:
-                problems.append(f"missing {f.name}")
-            elif not _arrow_matches(found.field(f.name), f.dataType):
-                problems.append(f"{f.name} is {found.field(f.name).type}")
-        out.append(("; ".join(problems) if problems else None, n_rows))
-    return pd.DataFrame(out, columns=["problem", "n_rows"])
+        return r"binary {name} \((STRING|UTF8)\)"
+    raise TypeError(f"no check for columns of type {spark_type.simpleString()}")
+
+
+def _footer(spark: SparkSession, path: str) -> tuple[dict[str, str], int]:
+    """A Parquet file's columns, as its footer describes them, and its row count; works on every file system of Spark."""
+    hadoop = spark.sparkContext._jvm.org.apache.parquet.hadoop
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    file = hadoop.util.HadoopInputFile.fromPath(place, spark.sparkContext._jsc.hadoopConfiguration())
+    reader = hadoop.ParquetFileReader.open(file)
+    try:
+        fields = reader.getFileMetaData().getSchema().getFields()
+        return {field.getName(): field.toString() for field in fields}, reader.getRecordCount()
+    finally:
+        reader.close()
+
+
+def _problems(found: dict[str, str], schema: T.StructType) -> str | None:
+    """What differs between a file's columns and the schema; None if nothing does."""
+    problems = []
+    for field in schema.fields:
+        described = found.get(field.name)
+        if described is None:
+            problems.append(f"missing {field.name}")
+        elif not re.fullmatch("(optional|required) " + _stored_as(field.dataType).format(name=re.escape(field.name)), described):
+            problems.append(f"{field.name} is {described}")
+    return "; ".join(problems) or None
 
 
 @dataclass
@@ -101,33 +99,27 @@ class DropScan:
 def scan_validated(spark: SparkSession, path: str, schema: T.StructType = DROP_SCHEMA) -> DropScan:
     """Reads every file whose footer has the declared columns and types; rejects the others whole.
 
-    Footers are checked by a Pandas UDF on the executors, one row per file,
-    so a folder of many thousands of files is checked in parallel. The
-    accepted files are then read with the declared schema. The footers also
-    give the row count; it and each rejected file are logged.
+    Footers are read on the driver, like the file listing, several at a time.
+    A file that cannot be read at all raises, so a failing store never looks
+    like an empty folder. The accepted files are then read with the declared
+    schema. The footers also give the row count; it and each rejected file
+    are logged.
     """
     files = list_parquet_files(spark, path)
-    listing = spark.createDataFrame([(f,) for f in files], "path string")
-    check = F.pandas_udf(lambda s: _footer_problems(s, schema.json()), "problem string, n_rows long")
-    verdicts = (
-        listing.repartition(max(1, min(len(files), 256)))
-        .select("path", check("path").alias("footer"))
-        .select("path", "footer.*")
-        .collect()
-    )
-    accepted = [r.path for r in verdicts if r.problem is None]
-    rejected = spark.createDataFrame(
-        [(r.path, r.problem) for r in verdicts if r.problem is not None], "path string, problem string"
-    )
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        footers = list(pool.map(lambda file: _footer(spark, file), files))
+    verdicts = [(file, _problems(found, schema), n_rows) for file, (found, n_rows) in zip(files, footers, strict=True)]
+    accepted = [file for file, problem, _ in verdicts if problem is None]
+    rejected = spark.createDataFrame([v[:2] for v in verdicts if v[1] is not None], "path string, problem string")
     if accepted:
         rows = spark.read.schema(schema).parquet(*accepted).select(*schema.fieldNames())
     else:
         rows = spark.createDataFrame([], schema)
-    row_count = sum(r.n_rows for r in verdicts if r.problem is None)
+    row_count = sum(n_rows for _, problem, n_rows in verdicts if problem is None)
     log.info("%s: %d rows in %d files", path, row_count, len(accepted))
-    for r in verdicts:
-        if r.problem is not None:
-            log.warning("rejected %s: %s", r.path, r.problem)
+    for file, problem, _ in verdicts:
+        if problem is not None:
+            log.warning("rejected %s: %s", file, problem)
     return DropScan(rows=rows, row_count=row_count, rejected=rejected)
 
 

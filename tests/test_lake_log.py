@@ -61,3 +61,24 @@ def test_file_stats_check_agrees_with_stats(spark, sf001):
     stats = lj.table_file_stats(spark, sf001).count()
     assert len(checks) == stats
     assert any(r.ok for r in checks)
+
+
+def test_file_stats_are_those_of_the_log(spark, sf001):
+    import json
+    from collections import Counter
+
+    want = Counter()
+    for table, file, action in duck_rows("SELECT table_path, file_name, action FROM delta_log", sf001).elements():
+        add = json.loads(action).get("add")
+        if add:
+            s = json.loads(add["stats"])
+            low, high, nulls = s["minValues"], s["maxValues"], s["nullCount"]
+            numbers = (low.get("id"), high.get("id"), low.get("value"), high.get("value"), nulls["id"], nulls["ts"], nulls["value"])
+            times = tuple(bounds["ts"].replace("T", " ").rstrip("Z") if "ts" in bounds else None for bounds in (low, high))
+            want[(table, int(file[:20]), add["path"], s["numRecords"], *numbers, *times)] += 1
+    got = Counter(
+        (r.table_path, r.version, r.path, r.num_records, r.min_id, r.max_id, r.min_value, r.max_value, r.null_id, r.null_ts, r.null_value,
+         *(None if t is None else str(t) for t in (r.min_ts, r.max_ts)))
+        for r in lj.table_file_stats(spark, sf001).collect()
+    )
+    assert got == want

@@ -85,6 +85,14 @@ def test_files_of_another_schema_are_rejected_whole(spark, tmp_dir):
     assert scan.row_count == scan.rows.count() == len(DROPS)
     assert {r.path.split("/")[-2] for r in scan.rejected.collect()} == set(bad)
 
+    # The same files through a file system that only Spark can open.
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.drops.link./landed", f"file://{tmp_dir}/in")
+    assert scan_validated(spark, "viewfs://drops/landed").rows.count() == len(DROPS)
+    with open(f"{tmp_dir}/in/good/torn.parquet", "wb") as file:
+        file.write(b"PAR1 not a whole file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        scan_validated(spark, f"{tmp_dir}/in")
+
 
 def test_run_builds_all_missing_hours_once(spark, tmp_dir):
     store = FeatureStore(f"{tmp_dir}/store")

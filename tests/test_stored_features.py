@@ -86,6 +86,22 @@ def test_feature_ranges_are_written_and_violations_reported(spark, sf001, tmp_di
     assert rows_of(store.read_model(spark, "dev", pipeline.RETENTION)) == rows_of(feature_jobs.retention_rows(spark, sf001, None, at(5)))
 
 
+def test_analyst_sql_reads_the_stored_tables(spark, sf001):
+    totals = {}
+    for r in feature_jobs.training_set(spark, sf001, keep_features=True).collect():
+        totals.setdefault(r.part, []).append(r)
+
+    def mean(values):
+        known = [v for v in values if v is not None]
+        return pytest.approx(sum(known) / len(known)) if known else None
+
+    want = {
+        part: (len(rows), mean([r.mean_cust_retention for r in rows]), mean([r.cust_cost_spread for r in rows]), sum(r.prediction for r in rows))
+        for part, rows in totals.items()
+    }
+    assert want and {r[0]: tuple(r)[1:] for r in pipeline_jobs.adhoc_sql(spark, sf001).collect()} == want
+
+
 def test_rows_within_thousands_of_windows(spark):
     rows = spark.range(24 * 3700).selectExpr("id", "TIMESTAMP_NTZ'2014-01-01 00:00:00' + make_interval(0, 0, 0, 0, CAST(id AS INT)) AS ts")
     rows = rows.unionByName(spark.createDataFrame([(-1, None)], "id long, ts timestamp_ntz"))
