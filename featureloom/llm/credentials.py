@@ -45,13 +45,23 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
 
 def candidates(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
     """What known spans leave of runs of key characters: parts of 16 or more characters, letters among them."""
-    found = []
+    taken: list[list[int]] = []
+    for _, start, stop in sorted(known, key=lambda span: span[1]):
+        if taken and start <= taken[-1][1]:
+            taken[-1][1] = max(taken[-1][1], stop)
+        else:
+            taken.append([start, stop])
+    found, ahead = [], 0
     for run in KEY_LIKE.finditer(text):
         at, end = run.span()
-        for _, start, stop in sorted(known, key=lambda span: span[1]) if known else ():
-            if start < end and at < stop:
+        while ahead < len(taken) and taken[ahead][0] < end:
+            start, stop = taken[ahead]
+            if at < stop:
                 found.append((at, start))
                 at = stop
+            if stop > end:  # it may reach into the next run
+                break
+            ahead += 1
         found.append((at, end))
     return [(start, end) for start, end in found if end - start >= SHORTEST and LETTER.search(text, start, end)]
 
@@ -206,7 +216,9 @@ def secret_spans(texts: list[str], network: CharacterNetwork) -> list[list[tuple
 def find_secrets(docs: DataFrame, network: CharacterNetwork | None = None) -> DataFrame:
     """Returns ``doc_id`` and ``spans`` (kind, start, end in characters, end exclusive), one row for each input row.
 
-    Kinds are ``assign``, ``access`` and ``hex`` for known formats, and ``learned``. A null text has no spans.
+    Kinds are ``assign``, ``access`` and ``hex`` for known formats, and ``learned`` for what the network finds among
+    strings of 16 or more key characters. A null text has no spans, repeated rows are judged alike, and columns other
+    than ``doc_id`` and ``text`` are ignored.
     """
     network = network or trained_network()
 

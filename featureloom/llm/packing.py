@@ -26,6 +26,7 @@ SIZE = 2048
 END = 0
 DEALT = 256  # documents of one length are ranked in this many parts
 KNOWN = 400_000  # a worker remembers the tokens of as many words, and of as many that it met before those
+KNOWN_LETTERS = 8_000_000  # or fewer words, if they have more characters; texts without blanks are words of any size
 TOGETHER = 4096  # words tokenized in one call
 
 
@@ -44,15 +45,17 @@ class WordTokens:
         self.after_blank = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.letters = 0  # in known words
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, words: set[str]) -> None:
         """Makes all ``words`` known but those with white space at an end, which may melt with the blank beside it."""
-        if len(self.known) >= KNOWN:
-            self.known, self.older = {}, self.known
+        if len(self.known) >= KNOWN or self.letters >= KNOWN_LETTERS:
+            self.known, self.older, self.letters = {}, self.known, 0
         met = words.difference(self.known)
+        self.letters += sum(map(len, met))
         self.known.update({word: self.older[word] for word in met if word in self.older})
         fresh = [word for word in met.difference(self.known) if word and word == word.strip()]
         for some in batched(fresh, TOGETHER):

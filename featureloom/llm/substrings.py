@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.llm.text import Names, covered, document_rows, listed, lists, mixed, original_id, slices, text_bytes, words
+from featureloom.llm.text import Names, covered, listed, lists, mixed, parted_rows, slices, text_bytes, words
 
 WINDOW = 50
 ROUNDS = 16
@@ -88,7 +88,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     is left. Returns ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the kept words joined by one space.
 
     One row comes back for each input row. A null text counts as empty. Rows with the same ``doc_id`` count as
-    one document, so they remove nothing from each other; rows without one together form the last document.
+    one document, so they remove nothing from each other. Each text without one is a document of its own, after all
+    with an id below 2^62; equal ones among these count as one.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
 
@@ -124,11 +125,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
                 pieces = text.encode().split()
                 texts.append(b" ".join(compress(pieces, ~gone[first:last])).decode())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(firsts)), pa.array(removed), pa.array(texts, pa.string())],
+                [batch.column("id"), pa.array(np.diff(firsts)), pa.array(removed), pa.array(texts, pa.string())],
                 ["doc_id", "n_words", "n_removed", "text"],
             )
 
-    rows = document_rows(docs)
+    rows = parted_rows(docs)
     keyed = "key long, doc_id long"
     lone = (
         rows.mapInArrow(borders, keyed)
@@ -138,7 +139,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     )
     doubtful = rows.join(listed(lone, "key", "lone"), "doc_id", "left")
     first = doubtful.mapInArrow(whole_windows, keyed).groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    result = doubtful.join(listed(first, "key", "first"), "doc_id", "left").mapInArrow(
+    return doubtful.join(listed(first, "key", "first"), "doc_id", "left").mapInArrow(
         kept, "doc_id long, n_words long, n_removed long, text string"
     )
-    return result.select(original_id(), "n_words", "n_removed", "text")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.llm.text import Names, covered, document_rows, listed, lists, mixed, original_id, slices, text_bytes
+from featureloom.llm.text import Names, covered, listed, lists, mixed, parted_rows, slices, text_bytes
 
 WINDOW = 100
 GRAM = 20
@@ -181,7 +181,8 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``text``, the remaining bytes end to end as binary, since a cut may part a character.
 
     One row comes back for each input row. A null text counts as empty. Equal rows remove nothing from each other. If
-    different texts share a ``doc_id`` (or have none), what is first in one of them stays at that place in all of them.
+    different texts share a ``doc_id``, what is first in one of them stays at that place in all of them. Each text without
+    one is a document of its own, after all with an id below 2^62.
     """
 
     def cut(batch: pa.RecordBatch) -> tuple:
@@ -300,11 +301,11 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             rest, stops = data[~gone].tobytes(), np.concatenate(([0], np.cumsum(~gone)))[offsets].tolist()
             texts = [rest[a:b] for a, b in zip(stops[:-1], stops[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(offsets)), *map(pa.array, sums), pa.array(texts, pa.binary())],
+                [batch.column("id"), pa.array(np.diff(offsets)), *map(pa.array, sums), pa.array(texts, pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "text"],
             )
 
-    rows = document_rows(docs)
+    rows = parted_rows(docs)
     grams = (
         rows.mapInArrow(all_segments, "key long, content long, doc_id long, at int")
         .where("key is not null")  # as the join below implies, and the other use must match
@@ -350,5 +351,4 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     first = listed(first, F.struct("start", "stop"), "first")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, text binary"
-    result = marked.join(first, "doc_id", "left").mapInArrow(kept, schema)
-    return result.select(original_id(), "n_bytes", "n_removed", "n_spans", "text")
+    return marked.join(first, "doc_id", "left").mapInArrow(kept, schema)

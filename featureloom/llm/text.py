@@ -30,6 +30,18 @@ def document_rows(docs: DataFrame) -> DataFrame:
     )
 
 
+def parted_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``id``, where each text without an id is a document of its own.
+
+    ``id`` is the id as given. Where it is null, ``doc_id`` is a number of 2^62 or more named by the text, so such texts
+    come late and what is gathered for one of them is bounded by its size; only equal ones count as one document.
+    """
+    text = F.coalesce(docs["text"], F.lit(""))
+    late = F.xxhash64(text).bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    given = docs["doc_id"].cast("long")
+    return docs.select(F.coalesce(given, late).alias("doc_id"), text.alias("text"), given.alias("id"))
+
+
 def original_id(column="doc_id"):
     """Turns the stand-in of a null ``doc_id`` back into null."""
     return F.nullif(F.col(column), F.lit(NO_ID)).alias("doc_id")

@@ -20,6 +20,7 @@ from featureloom.llm.text import document_rows, original_id, slices
 BLANK = "▁"
 UNKNOWN_PENALTY = 10.0
 KNOWN = 1_000_000  # words whose counts a worker remembers, in about 150 MB
+LONG = 50  # characters of the longest word remembered; texts without blanks are words of any size
 
 
 def read_vocabulary(model_file: str) -> list[tuple[str, float]]:
@@ -43,7 +44,9 @@ class PieceCounts(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= KNOWN:
             self.clear()
-        self[word] = count = self.count(word)
+        count = self.count(word)
+        if len(word) <= LONG:
+            self[word] = count
         return count
 
     def count(self, word: str) -> int:
@@ -81,6 +84,8 @@ def piece_counts(vocabulary: tuple[tuple[str, float], ...]) -> PieceCounts:
 def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]]) -> DataFrame:
     """Returns ``doc_id`` and ``n_tokens``, one row for each input row; a null or empty text has none.
 
+    Repeated rows count alike, and columns other than ``doc_id`` and ``text`` are ignored.
+
     ``vocabulary`` lists distinct pieces and their scores (log probabilities), with blanks written as "▁".
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))  # as large as the tokenizer's, whatever the input

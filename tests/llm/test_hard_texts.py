@@ -1,11 +1,12 @@
-"""Personal data in texts that are hard on patterns: endless runs, huge numbers, addresses that touch."""
+"""Texts that are hard on the text operators: endless runs, huge numbers, missing ids, wording that many share."""
 
+import os
 import re
 import time
 
 import pytest
 
-from featureloom.llm import personal_data
+from featureloom.llm import credentials, decontamination, packing, personal_data, substrings, suffixes, token_counts
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -45,3 +46,73 @@ def test_long_runs_take_linear_time(text):
     assert all(0 <= start < end <= len(text) for _, start, end in spans)
     if text.startswith("0"):
         assert ("ip", 0, len(text)) in spans
+
+
+def test_known_secrets_are_walked_once():
+    # Made-up checksums, then candidates between, across and after known spans.
+    text = "\n".join(f"{i:032x}" for i in range(50_000))
+    before = time.process_time()
+    known = credentials.known_spans(text)
+    assert len(known) == 50_000 and credentials.candidates(text, known) == []
+    assert time.process_time() - before < 5
+    text = "A" * 20 + "-" + "0a" * 12 + "-" + "B" * 20 + " " + "C" * 20
+    assert credentials.candidates(text, [("hex", 21, 45)]) == [(0, 21), (45, 66), (67, 87)]
+    assert credentials.candidates(text, [("assign", 30, 70), ("hex", 21, 45)]) == [(0, 21), (70, 87)]
+
+
+@pytest.mark.parametrize("remove", [substrings.remove_repeated_passages, suffixes.remove_repeated_strings])
+def test_texts_without_an_id_are_documents_of_their_own(spark, remove):
+    passage = " ".join(f"word{i}" for i in range(60))
+    texts = [(3, passage), (2**63 - 1, "x"), (None, passage + " end"), (None, None), (None, ""), *[(None, f"{i} alone") for i in range(2000)]]
+    before = time.monotonic()
+    rows = remove(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert time.monotonic() - before < 60
+    assert len(rows) == len(texts) and {row.doc_id for row in rows} == {3, 2**63 - 1, None}
+    shorter = [row for row in rows if row.n_removed]
+    assert [(row.doc_id, len(row.text) < 10) for row in shorter] == [(None, True)]
+
+
+def test_long_words_are_not_kept_in_memory():
+    counts = token_counts.PieceCounts([("a", -1.0), ("b", -2.0)])
+    assert counts["a" * 1000] == 1000 and counts["ab"] == 2 and list(counts) == ["ab"]
+    words = decontamination.TemplateWords()
+    assert words["a" * 1000] == words["A" * 1000] ^ 2 and not words
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokens = packing.WordTokens(file.read())
+    for i in range(12):
+        text = f"{i} " + "漢字" * 500_000
+        assert next(tokens.of([text])) == tokens.encode(text).tobytes()
+    assert sum(map(len, [*tokens.known, *tokens.older])) <= 2 * packing.KNOWN_LETTERS + 2_000_000
+
+
+def leaks(spark, texts, items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return sorted((row.doc_id, row.item_id) for row in decontamination.find_leaks(docs, benchmark).collect())
+
+
+def test_separate_pieces_of_an_item_are_no_leak(spark):
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    broken = [word if i % 9 < 8 else "other" for i, word in enumerate(words)]
+    assert leaks(spark, [" ".join(words[20:33]), " ".join(broken), " ".join(words[20:32])], [" ".join(words)]) == [(0, 0)]
+
+
+def test_items_of_a_few_words_are_reported_instead(spark):
+    items = ["Paris", "Who painted the Mona Lisa?", None, "-- !"]
+    assert leaks(spark, ["In Paris, nobody asked who painted the Mona Lisa", "Paris"], items) == [(0, 1)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {row.item_id for row in decontamination.short_items(benchmark).collect()} == {0, 2, 3}
+
+
+def test_questions_made_mostly_of_numbers(spark):
+    item = "What is 17 + 25 * 3 - 8 + 14 / 2 ?"
+    assert leaks(spark, [item, "What is 18 + 26 * 4 - 9 + 15 / 5 ?", "It was 18 26 4 9 15 5 then"], [item]) == [(0, 0), (1, 0)]
+
+
+def test_wording_that_many_items_share_gives_none_away(spark):
+    ask = "answer the following question by choosing the best of the four options that are given below it"
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    items = [f"{ask} " + " ".join(f"{letter}{other}" for other in "rstuvwxyz") for letter in letters]
+    texts = [ask, items[3], f"{ask} something else that no item asks for at all"]
+    assert leaks(spark, texts, items) == [(1, 3)]
+    assert leaks(spark, texts[:1], [*items, ask]) == [(0, len(items))]
