@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions import ts_literal
 from featureloom.operators import features as feat
+from featureloom.operators.cohorts import weekly_cohorts
 from featureloom.operators.forecast import fit_label
 from featureloom.operators.history import drop_values, known_at, value_versions
 from featureloom.operators.trends import trailing_means
@@ -178,3 +179,32 @@ SELECT part, day, n_7 AS n_7d, {_exact_mean("sum_7", "n_7")} AS mean_7d,
        n_28 AS n_28d, {_exact_mean("sum_28", "n_28")} AS mean_28d
 FROM totals
 """
+
+
+def retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the entities first observed in each week, the share still observed in every later week."""
+    return weekly_cohorts(drops_of(spark, source_dir, RETENTION_DROPS))
+
+
+RETENTION_COHORTS_SQL = f"""
+WITH {SILVER_CTE.format(t="retention_drops")},
+observed AS (
+    SELECT part, CAST(date_trunc('week', ts) AS DATE) AS week, value
+    FROM silver_retention_drops WHERE ts IS NOT NULL AND part IS NOT NULL
+),
+cohorts AS (SELECT part, min(week) AS cohort_week FROM observed GROUP BY part),
+sizes AS (SELECT cohort_week, count(*) AS n_parts FROM cohorts GROUP BY cohort_week),
+weeks AS (
+    SELECT cohort_week, n_parts, CAST(unnest(range(
+        CAST(0 AS BIGINT), (SELECT max(week) FROM observed) - cohort_week + 1, CAST(7 AS BIGINT))) // 7 AS INT) AS week_no
+    FROM sizes
+),
+active AS (
+    SELECT cohort_week, (week - cohort_week) // 7 AS week_no, count(DISTINCT part) AS n_active,
+           CAST(SUM(value * 10) AS HUGEINT) AS total, COUNT(value) AS n_values
+    FROM observed JOIN cohorts USING (part) GROUP BY ALL
+)
+SELECT cohort_week, week_no, n_parts, coalesce(n_active, 0) AS n_active, coalesce(n_active, 0) / n_parts AS share,
+       {_exact_mean("total", "n_values")} AS mean_value
+FROM weeks LEFT JOIN active USING (cohort_week, week_no)
+"""
