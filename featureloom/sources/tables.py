@@ -52,6 +52,12 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files anywhere below ``path``."""
+    fs, p = _fs_path(spark, path)
+    return fs.getContentSummary(p).getFileCount()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Deletes a staging folder that this process created in the same run."""
     fs, p = _fs_path(spark, path)
@@ -122,6 +128,10 @@ row-group statistics of ``part`` and ``ts`` are narrow and entity or time
 predicates skip row groups when the table is read."""
 
 
+WRITE_PARTITIONS = 1000
+"""Partitions from which a write's shuffle starts, before small ones are merged and large ones split."""
+
+
 def clustered(df: DataFrame, partition_cols: tuple[str, ...] = (PARTITION_COL,)) -> DataFrame:
     """Groups rows by partition value into evenly sized tasks, ordered by it, entity and time inside each.
 
@@ -129,15 +139,16 @@ def clustered(df: DataFrame, partition_cols: tuple[str, ...] = (PARTITION_COL,))
     file for every date it holds (tasks times dates files). The rebalance
     shuffles rows by date; adaptive execution then splits a date that is
     too large for one task and merges small ones, so files come out near the
-    advisory partition size and a date holding most rows is still written
-    by many tasks. The ordering inside tasks satisfies the file writer's
+    by many tasks. A split partition gives each value in it one file per piece,
+    so the shuffle starts from many small partitions and only a value that is
+    large itself is split. The ordering inside tasks satisfies the file writer's
     grouping by date, so it replaces the writer's own sort.
     """
     partition_cols = tuple(c for c in partition_cols if c in df.columns)
     if not partition_cols:
         return df
     cols = [*partition_cols] + [c for c in CLUSTER_COLS if c in df.columns and c not in partition_cols]
-    return df.hint("rebalance", *partition_cols).sortWithinPartitions(*cols)
+    return df.hint("rebalance", WRITE_PARTITIONS, *partition_cols).sortWithinPartitions(*cols)
 
 
 def create_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (PARTITION_COL,)) -> None:

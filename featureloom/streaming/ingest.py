@@ -39,6 +39,7 @@ from featureloom.schemas import DROP_SCHEMA, OBSERVATION_SCHEMA, RETENTION_SCHEM
 from featureloom.sources.drops import DROP_FOLDER_COL
 from featureloom.sources.tables import (
     PARTITION_COL,
+    count_files,
     distinct_dates,
     path_exists,
     read_table,
@@ -58,6 +59,7 @@ KEY_RANK_SCHEMA = T.StructType(
 )
 OBS_COLS = OBSERVATION_SCHEMA.fieldNames()
 SOURCE_FILE_COL = "source_file"
+MIN_BATCH_FILES = 64
 STREAM_ID_PROPERTY = "sql.streaming.queryId"
 
 
@@ -94,14 +96,7 @@ class DropBatchWriter:
         if not path_exists(spark, f"{staging}/_complete/_SUCCESS"):
             if not path_exists(spark, staging):
                 self._own_staging.append(staging)
-            # A micro-batch is bounded by the trigger size and is read by several
-            # jobs while staging, so it is kept (memory, spilling to disk) until then.
-            kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                staged = self._stage(spark, kept, staging)
-            finally:
-                kept.unpersist()
-            if not staged:
+            if not self._stage(spark, batch, staging):
                 return
             spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{staging}/_complete")
         self._swap(spark, staging)
@@ -109,51 +104,65 @@ class DropBatchWriter:
             remove_own_folder(spark, older)
             self._own_staging.remove(older)
 
-    def _new_files(self, spark: SparkSession, batch: DataFrame, staging: str) -> DataFrame:
-        """The batch without files that earlier batches brought; the others are noted beside its staging."""
-        if SOURCE_FILE_COL not in batch.columns:
-            return batch
-        if path_exists(spark, self.files_path):
-            known = spark.read.schema(f"{SOURCE_FILE_COL} string").parquet(self.files_path)
-            batch = batch.join(known, SOURCE_FILE_COL, "left_anti")
-        batch.select(SOURCE_FILE_COL).distinct().write.mode("overwrite").parquet(f"{staging}/files")
-        return batch
+    def _new_rows(self, spark: SparkSession, batch: DataFrame) -> DataFrame:
+        """The batch with landing ranks and dates, without the rows of files that earlier batches brought."""
+        columns = [*OBS_COLS, landing_rank().alias(RANK_COL)]
+        if SOURCE_FILE_COL in batch.columns:
+            columns.append(SOURCE_FILE_COL)
+            if path_exists(spark, self.files_path):
+                known = spark.read.schema(f"{SOURCE_FILE_COL} string").parquet(self.files_path)
+                batch = batch.join(known, SOURCE_FILE_COL, "left_anti")
+        return with_date(batch.select(*columns))
+
+    def _changes(self, spark: SparkSession, rows: DataFrame, held: DataFrame | None) -> DataFrame:
+        """Keys to which the batch brings the last drop, with its rank; ``_newer`` if it replaces the stored rows."""
+        incoming = rows.where(key_not_null(*SILVER_KEY)).groupBy(*SILVER_KEY).agg(F.max(RANK_COL).alias(RANK_COL))
+        if held is None:
+            return incoming.withColumn("_newer", F.lit(True))
+        compared = incoming.join(held.withColumnRenamed(RANK_COL, "_held"), list(SILVER_KEY), "left")
+        newer = F.col("_held").isNull() | (F.col(RANK_COL) > F.col("_held"))
+        return compared.where(newer | (F.col(RANK_COL) == F.col("_held"))).select(
+            *SILVER_KEY, RANK_COL, newer.alias("_newer")
+        )
 
     def _stage(self, spark: SparkSession, batch: DataFrame, staging: str) -> bool:
-        batch = self._new_files(spark, batch, staging)
-        rows = with_date(batch.select(*DROP_SCHEMA.fieldNames()).withColumn(RANK_COL, landing_rank()))
-        dates = distinct_dates(rows)
-        if not dates:
-            return False
-        keyed = rows.where(key_not_null(*SILVER_KEY))
-        incoming = keyed.groupBy(*SILVER_KEY).agg(F.max(RANK_COL).alias(RANK_COL))
-        if path_exists(spark, self.ranks_path):
-            held = read_table(spark, self.ranks_path, KEY_RANK_SCHEMA, dates).withColumnRenamed(RANK_COL, "_held")
-        else:
-            held = spark.createDataFrame([], KEY_RANK_SCHEMA).withColumnRenamed(RANK_COL, "_held")
-        compared = incoming.join(held, list(SILVER_KEY), "left")
-        newer = compared.where(F.col("_held").isNull() | (F.col(RANK_COL) > F.col("_held"))).select(*SILVER_KEY, RANK_COL)
-        continuing = compared.where(F.col(RANK_COL) == F.col("_held")).select(*SILVER_KEY, RANK_COL)
-        applied = newer.unionByName(continuing)
-
-        batch_rows = keyed.join(applied, [*SILVER_KEY, RANK_COL], "left_semi").unionByName(
-            rows.where(~key_not_null(*SILVER_KEY))
-        )
+        # The batch's rows and the keys they change are read by several jobs while
+        # staging, so both are kept (memory, spilling to disk) until then.
+        rows = self._new_rows(spark, batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            dates = distinct_dates(rows)
+            if SOURCE_FILE_COL in rows.columns:
+                rows.select(SOURCE_FILE_COL).distinct().write.mode("overwrite").parquet(f"{staging}/files")
+            if not dates:
+                return False
+            held = None
+            if path_exists(spark, self.ranks_path):
+                held = read_table(spark, self.ranks_path, KEY_RANK_SCHEMA, dates)
+            changes = self._changes(spark, rows, held).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                self._stage_tables(spark, rows, changes, held, dates, staging)
+            finally:
+                changes.unpersist()
+        finally:
+            rows.unpersist()
+        return True
+
+    def _stage_tables(
+        self, spark: SparkSession, rows: DataFrame, changes: DataFrame, held: DataFrame | None, dates, staging: str
+    ) -> None:
+        newer = changes.where("_newer").select(*SILVER_KEY, RANK_COL)
+        last_rows = rows.join(changes, [*SILVER_KEY, RANK_COL], "left_semi")
+        silver_new = last_rows.unionByName(rows.where(~key_not_null(*SILVER_KEY))).select(*OBS_COLS, PARTITION_COL)
         if path_exists(spark, self.silver_path):
             stored = read_table(spark, self.silver_path, OBSERVATION_SCHEMA, dates, keep_date=True)
-            survivors = stored.join(newer.select(*SILVER_KEY), list(SILVER_KEY), "left_anti")
-        else:
-            survivors = spark.createDataFrame([], OBSERVATION_SCHEMA).withColumn(PARTITION_COL, F.lit(None).cast("date"))
-        silver_new = survivors.select(*OBS_COLS, PARTITION_COL).unionByName(batch_rows.select(*OBS_COLS, PARTITION_COL))
+            silver_new = silver_new.unionByName(stored.join(newer, list(SILVER_KEY), "left_anti"))
         staged_silver = stage_dates(spark, OBSERVATION_SCHEMA, silver_new, dates, f"{staging}/silver")
 
-        held_kept = held.join(newer.select(*SILVER_KEY), list(SILVER_KEY), "left_anti").withColumnRenamed("_held", RANK_COL)
-        ranks_new = with_date(held_kept.select(*SILVER_KEY, RANK_COL).unionByName(newer))
-        stage_dates(spark, KEY_RANK_SCHEMA, ranks_new, [d for d in dates if d is not None], f"{staging}/ranks")
+        ranks_new = newer if held is None else newer.unionByName(held.join(newer, list(SILVER_KEY), "left_anti"))
+        stage_dates(spark, KEY_RANK_SCHEMA, with_date(ranks_new), [d for d in dates if d is not None], f"{staging}/ranks")
 
         if self.feature_path is not None:
             self._stage_feature(spark, rows, staged_silver, dates, staging)
-        return True
 
     def _stage_feature(self, spark: SparkSession, rows: DataFrame, staged_silver: DataFrame, dates, staging: str) -> None:
         """Recomputes the feature for exactly the ``(part, ts)`` keys the batch holds (NULL part included)."""
@@ -180,7 +189,7 @@ class DropBatchWriter:
             files.coalesce(1).write.mode("append").parquet(self.files_path)
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = MIN_BATCH_FILES) -> DataFrame:
     """Drop files of a landing area (``drop=<id>`` folders) as a stream with the declared drop schema and each row's file."""
     schema = T.StructType(DROP_SCHEMA.fields + [T.StructField(DROP_FOLDER_COL, T.LongType())])
     return (
@@ -196,9 +205,16 @@ def run_until_drained(
     landing_dir: str,
     writer: DropBatchWriter,
     checkpoint: str,
-    max_files_per_trigger: int = 64,
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """Processes every file available in the landing area, then stops (``availableNow`` trigger)."""
+    """Processes every file available in the landing area, then stops (``availableNow`` trigger).
+
+    Every batch rewrites the dates it touches. So that a long backlog is not
+    rewritten once for every few files, a batch takes up to half of the landing
+    area's files unless ``max_files_per_trigger`` says otherwise.
+    """
+    if max_files_per_trigger is None:
+        max_files_per_trigger = max(MIN_BATCH_FILES, -(-count_files(spark, landing_dir) // 2))
     query = (
         landing_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.foreachBatch(writer)

@@ -27,7 +27,7 @@ def _layout(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def stream_ingest(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+def stream_ingest(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Silver built by streaming every exported retention drop through the batch upsert."""
     paths = _layout(spark)
     export_drops(drops_of(spark, source_dir, RETENTION_DROPS), paths["landing"])
