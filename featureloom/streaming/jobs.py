@@ -37,7 +37,7 @@ def stream_ingest(spark: SparkSession, source_dir: str, max_files_per_trigger: i
 
 
 def stream_ingest_restart(
-    spark: SparkSession, source_dir: str, stop_at: str = "2024-11-01 00:00:00", max_files_per_trigger: int = 64
+    spark: SparkSession, source_dir: str, stop_at: str = "2024-11-01 00:00:00", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Silver after a stream is stopped once the drops landed before ``stop_at`` are in, then restarted."""
     paths = _layout(spark)
