@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import decimal_mean_double
+from featureloom.operators import upsert
 from featureloom.operators.intervals import missing_hours
 from featureloom.operators.profiling import approx_keys_per_drop
 from featureloom.operators.upsert import fanout_rows
@@ -36,6 +37,21 @@ def test_multiplying_merge_refuses_a_stream(spark):
         fanout_rows(spark.readStream.format("rate").load())
 
 
+def test_rows_of_a_key_that_multiplies_to_billions_can_be_read_one_by_one(spark):
+    # Three drops of 1500 rows and a last one of a single row: 3,375,000,000 copies of that row.
+    rows = spark.range(4501).selectExpr(
+        "id", "TIMESTAMP_NTZ'2024-11-01 00:00' AS ts", "1L AS part", "CAST(id AS DECIMAL(21, 1)) AS value",
+        "id div 1500 AS drop_id", "TIMESTAMP_NTZ'2024-11-02 00:00' AS landed_at",
+    )
+    assert [row.id for row in fanout_rows(rows).limit(3).collect()] == [4500] * 3
+
+
+def test_repeated_rows_are_complete_across_pieces(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "COPIES_AT_ONCE", 4)
+    rows = spark.createDataFrame([(n, n) for n in (1, 3, 4, 5, 16, 17, 67)], "id long, n long")
+    assert dict(upsert.repeated(rows, "n").groupBy("id").count().collect()) == {n: n for n in (1, 3, 4, 5, 16, 17, 67)}
+
+
 def test_estimated_keys_are_close_for_every_drop(spark, sf0001):
     drops = spark.read.parquet(f"{sf0001}/retention_drops.parquet")
     key = F.when(F.col("ts").isNotNull() & F.col("part").isNotNull(), F.struct("ts", "part"))
