@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureloom.operators import features as feat
@@ -27,6 +27,7 @@ from featureloom.session import work_dir
 
 RUN_START = "2024-11-02 00:00:00"
 RUN_END = "2024-11-30 23:59:59.999999"
+KEY_PARTITIONS = 1000
 DEFAULT_SWEEP = ((5.0, 1.0, 5.0), (5.0, 10000.0, 2500.0))
 
 
@@ -161,16 +162,24 @@ def grain_check(spark: SparkSession, source_dir: str, table: str = "gold_trainin
 def observation_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """``(id, ts)`` keys stored more than once in silver 1, with distinct values and parts among them.
 
-    Distinct counts treat NULL as a value: counting distinct one-field
-    structs does that, since a struct holding NULL is itself non-NULL.
+    Distinct counts treat NULL as a value. The rows are dealt out by key once,
+    into many partitions; the first row of each value and of each part is then
+    marked by sorting, which needs little memory however many rows a key has.
     """
-    silver = silver_1(spark, source_dir)
+    silver = silver_1(spark, source_dir).repartition(KEY_PARTITIONS, "id", "ts")
+
+    def first_of(column: str) -> F.Column:
+        window = Window.partitionBy("id", "ts", column).orderBy(column)
+        return (F.row_number().over(window) == 1).cast("long")
+
     return (
-        silver.groupBy("id", "ts")
+        silver.select("id", "ts", "part", first_of("value").alias("_value"))
+        .select("id", "ts", "_value", first_of("part").alias("_part"))
+        .groupBy("id", "ts")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct(F.struct("value")).alias("n_values"),
-            F.count_distinct(F.struct("part")).alias("n_parts"),
+            F.sum("_value").alias("n_values"),
+            F.sum("_part").alias("n_parts"),
         )
         .where("n_rows > 1")
     )

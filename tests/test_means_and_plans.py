@@ -12,6 +12,7 @@ from featureloom.operators import upsert
 from featureloom.operators.intervals import missing_hours
 from featureloom.operators.profiling import approx_keys_per_drop
 from featureloom.operators.upsert import fanout_rows
+from featureloom.plans.feature_jobs import observation_duplicates
 
 
 def test_mean_is_exact_for_sums_and_counts_of_any_size(spark):
@@ -52,6 +53,17 @@ def test_repeated_rows_are_complete_across_pieces(spark, monkeypatch):
     assert dict(upsert.repeated(rows, "n").groupBy("id").count().collect()) == {n: n for n in (1, 3, 4, 5, 16, 17, 67)}
 
 
+def test_duplicate_check_counts_nulls_as_values_and_never_multiplies_rows(spark, tmp_dir):
+    rows = [(1, 1, 5), (1, 2, 5), (1, 3, None), (1, None, None), (2, 1, 5), (None, 1, 7), (None, 1, 7), (3, 1, 7), (3, 2, 7)]
+    spark.createDataFrame(rows, "id long, part long, v long").selectExpr(
+        "id", "TIMESTAMP_NTZ'2024-11-01 00:00' AS ts", "part", "CAST(v AS DECIMAL(21, 1)) AS value",
+        "1L AS drop_id", "TIMESTAMP_NTZ'2024-11-02 00:00' AS landed_at",
+    ).write.parquet(f"{tmp_dir}/retention_drops.parquet")
+    found = observation_duplicates(spark, tmp_dir)
+    assert {row.id: (row.n_rows, row.n_values, row.n_parts) for row in found.collect()} == {1: (4, 2, 4), None: (2, 1, 1), 3: (2, 1, 2)}
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_estimated_keys_are_close_for_every_drop(spark, sf0001):
     drops = spark.read.parquet(f"{sf0001}/retention_drops.parquet")
     key = F.when(F.col("ts").isNotNull() & F.col("part").isNotNull(), F.struct("ts", "part"))
