@@ -453,8 +453,13 @@ def scan_lake_tables(
         layouts.setdefault(layout, []).append(row.table_path)
     # Spark lists the files of any scan on the driver; this is the same list.
     files: dict[str, list[tuple[str, str, str, dict]]] = {}
+    roots: dict[str, str] = {}
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     for row in live.select("table_path", "path", "last.add.partitionValues").collect():
-        full, shown = _path_in_store(spark, f"{row.table_path.rstrip('/')}/{unquote(row.path)}")
+        if row.table_path not in roots:
+            roots[row.table_path] = _path_in_store(spark, row.table_path)[0]
+        full = f"{roots[row.table_path]}/{unquote(row.path)}"
+        shown = new_path(full).toUri().getRawPath()
         files.setdefault(row.table_path, []).append((full, shown, row.table_path, row.partitionValues))
 
     scans = []
