@@ -50,7 +50,7 @@ def stream_ingest_restart(
     return read_table(spark, paths["silver"], OBSERVATION_SCHEMA)
 
 
-def stream_feature_refresh(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+def stream_feature_refresh(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Feature 1 kept current by the stream: each batch recomputes only the keys it touched."""
     paths = _layout(spark)
     export_drops(drops_of(spark, source_dir, RETENTION_DROPS), paths["landing"])
