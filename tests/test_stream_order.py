@@ -2,10 +2,12 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from featureloom.plans.silver_jobs import INGEST_SILVER_SQL
 from featureloom.schemas import DROP_SCHEMA, OBSERVATION_SCHEMA
 from featureloom.sources.drops import export_drops
-from featureloom.sources.tables import count_files, read_table
+from featureloom.sources.tables import count_files, create_table, read_table
 from featureloom.streaming.ingest import DropBatchWriter, run_until_drained
 from featureloom.streaming.jobs import stream_late_order
 from tests.helpers import assert_same
@@ -33,6 +35,17 @@ def test_small_drops_stay_in_one_file_when_many_are_exported(spark, tmp_dir):
     assert count_files(spark, f"{tmp_dir}/landing") == 60
 
 
+def test_partitioned_table_has_one_file_for_each_small_part(spark, tmp_dir):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100k")
+    try:
+        create_table(_drops(spark, 60, 2000).withColumn("part", F.col("drop_id")), f"{tmp_dir}/by_part", ("part",))
+    finally:
+        spark.conf.set(setting, before)
+    assert len(spark.read.parquet(f"{tmp_dir}/by_part").inputFiles()) == 60
+
+
 def test_long_backlog_is_drained_in_two_batches(spark, tmp_dir):
     export_drops(_drops(spark, 200, 3), f"{tmp_dir}/landing")
     writer = DropBatchWriter(f"{tmp_dir}/silver", f"{tmp_dir}/work")
